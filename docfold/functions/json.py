@@ -38,14 +38,20 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def is_strict_json(text: Column) -> Column:
-    """True when ``text`` is exactly one strict JSON value; never null."""
+def is_strict_json(text: Column, parsed: Column | None = None) -> Column:
+    """True when ``text`` is exactly one strict JSON value; never null.
+
+    ``parsed`` may pass an already computed ``try_parse_json(text)`` so the
+    text is parsed only once.
+    """
+    if parsed is None:
+        parsed = F.try_parse_json(text)
     wrapped_pair = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     wrapped_one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     ok = (
         text.isNotNull()
         & ~text.startswith(_BOM)
-        & F.try_parse_json(text).isNotNull()
+        & parsed.isNotNull()
         & (wrapped_pair == 2)
         & (wrapped_one == 1)
     )
@@ -54,7 +60,8 @@ def is_strict_json(text: Column) -> Column:
 
 def parse_strict_json(text: Column) -> Column:
     """VARIANT of ``text`` when it is strict JSON, else null."""
-    return F.when(is_strict_json(text), F.try_parse_json(text))
+    parsed = F.try_parse_json(text)
+    return F.when(is_strict_json(text, parsed), parsed)
 
 
 def root_kind(text: Column) -> Column:

@@ -32,12 +32,19 @@ DEFAULT_ROOT = "/user_data"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``text`` (UTF-8 or null), ``is_json`` and ``doc`` (VARIANT) to messages."""
-    text = decode_utf8(F.col("value"))
-    with_text = messages.withColumn("text", text).withColumn("is_json", is_strict_json(F.col("text")))
+    """Add ``text`` (UTF-8 or null), ``is_json``, ``is_object`` and ``doc`` (VARIANT).
+
+    Each payload is parsed once; ``doc`` is null unless the text is strict JSON.
+    """
+    df = messages.withColumn("text", decode_utf8(F.col("value"))).withColumn(
+        "parsed", F.try_parse_json("text")
+    )
+    df = df.withColumn("is_json", is_strict_json(F.col("text"), F.col("parsed")))
     is_object = F.col("is_json") & (root_kind(F.col("text")) == "object")
-    return with_text.withColumn("is_object", is_object).withColumn(
-        "doc", F.when(F.col("is_json"), F.try_parse_json("text"))
+    return (
+        df.withColumn("is_object", is_object)
+        .withColumn("doc", F.when(F.col("is_json"), F.col("parsed")))
+        .drop("parsed")
     )
 
 

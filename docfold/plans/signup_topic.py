@@ -2,6 +2,13 @@
 
 The topic is read from its earliest offset; a message is identified by
 (topic, partition, offset) and redelivered copies count once.
+
+Redelivered copies are whole-row copies, so every job first derives its
+per-message result row by row (no shuffle) and then removes copies with a
+``distinct()`` over its own small output columns.  The shuffle therefore
+carries keys and results instead of every payload, and it is a hash
+aggregate rather than a sort.  Jobs whose result copies cannot change (the
+routing winner of a path, distinct-key counts, idle ticks) skip the step.
 """
 
 from __future__ import annotations
@@ -24,38 +31,37 @@ SIGNUP_TOPIC = "base"
 
 
 def signup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages of the sign-up topic stored under ``tables_dir``."""
-    raw = read_topic(spark, SIGNUP_TOPIC, path=f"{tables_dir.rstrip('/')}/signup_topic.parquet")
-    return distinct_messages(raw)
+    """Messages of the sign-up topic stored under ``tables_dir``, copies included."""
+    return read_topic(spark, SIGNUP_TOPIC, path=f"{tables_dir.rstrip('/')}/signup_topic.parquet")
 
 
 def read_signup_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message from the earliest offset with the standard message columns."""
-    return signup_messages(spark, tables_dir)
+    return distinct_messages(signup_messages(spark, tables_dir))
 
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload bytes decoded as UTF-8; invalid payloads marked instead of failing."""
     df = signups.decode_messages(signup_messages(spark, tables_dir))
-    return df.select("partition", "offset", "text", F.col("text").isNotNull().alias("valid"))
+    return df.select("partition", "offset", "text", F.col("text").isNotNull().alias("valid")).distinct()
 
 
 def split_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each message as strict JSON or not, so malformed ones can be quarantined."""
     df = signups.decode_messages(signup_messages(spark, tables_dir))
-    return df.select("partition", "offset", F.col("is_json"))
+    return df.select("partition", "offset", F.col("is_json")).distinct()
 
 
 def extract_personal_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole personal_info object of each well-formed message, unknown keys kept."""
     df = signups.extract_personal_info(signup_messages(spark, tables_dir))
-    return df.select("partition", "offset", "personal_info")
+    return df.select("partition", "offset", "personal_info").distinct()
 
 
 def parse_signup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sign-up columns of every well-formed message."""
     df = signups.parse_signup_documents(signup_messages(spark, tables_dir))
-    return df.select("partition", "offset", *signups.SIGNUP_FIELDS)
+    return df.select("partition", "offset", *signups.SIGNUP_FIELDS).distinct()
 
 
 def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,18 +71,18 @@ def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_signup_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose personal_info carries a Name that is a JSON string."""
-    return _named(spark, tables_dir).select("partition", "offset", F.col("name").alias("Name"))
+    return _named(spark, tables_dir).select("partition", "offset", F.col("name").alias("Name")).distinct()
 
 
 def folder_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder key of every named sign-up: the Name without U+0020 spaces."""
-    return _named(spark, tables_dir).select("partition", "offset", "folder_key")
+    return _named(spark, tables_dir).select("partition", "offset", "folder_key").distinct()
 
 
 def record_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file path each routable message is written to."""
     df = signups.accepted(signups.classify_signups(signup_messages(spark, tables_dir)))
-    return df.select("partition", "offset", "path")
+    return df.select("partition", "offset", "path").distinct()
 
 
 def route_signups_to(spark: SparkSession, tables_dir: str, out_root: str, *, suffix_length: int = 4) -> DataFrame:
@@ -107,19 +113,21 @@ def write_keyed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_signups_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message that cannot be routed, with the first reason it fails."""
     df = signups.rejected(signups.classify_signups(signup_messages(spark, tables_dir)))
-    return df.select("partition", "offset", "reason")
+    return df.select("partition", "offset", "reason").distinct()
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of messages per routing outcome: accepted or the reject reason."""
     df = signups.classify_signups(signup_messages(spark, tables_dir))
     outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
-    return df.groupBy(outcome).agg(F.count(F.lit(1)).alias("messages"))
+    once = df.select("topic", "partition", "offset", outcome).distinct()
+    return once.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def record_path_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths claimed by two or more accepted messages, with their distinct names."""
     df = signups.accepted(signups.classify_signups(signup_messages(spark, tables_dir)))
+    df = df.select("topic", "partition", "offset", "path", "name").distinct()
     agg = df.groupBy("path").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("name").alias("distinct_names")
     )
@@ -129,6 +137,7 @@ def record_path_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def folder_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user folder: accepted messages and the distinct files they produce."""
     df = signups.accepted(signups.classify_signups(signup_messages(spark, tables_dir)))
+    df = df.select("topic", "partition", "offset", "folder_key", "path").distinct()
     return df.groupBy("folder_key").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("path").alias("files")
     )
@@ -153,7 +162,7 @@ def format_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's time as year text, US-style date and plain timestamp text (UTC)."""
     df = signup_messages(spark, tables_dir)
     parts = format_dates_of(F.col("timestamp"))
-    return df.select("partition", "offset", *(c.alias(n) for n, c in parts.items()))
+    return df.select("partition", "offset", *(c.alias(n) for n, c in parts.items())).distinct()
 
 
 def idle_heartbeats(
@@ -175,7 +184,7 @@ def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(F.lit("/archive/"), F.col("partition").cast("string"), F.lit("-"), F.col("offset").cast("string")
                  , F.lit(".txt")).alias("path"),
         F.coalesce(F.col("value"), F.lit(b"")).alias("content"),
-    )
+    ).distinct()
     write_keyed_files(df, root, create_only=True)
     return df
 
@@ -190,7 +199,8 @@ def insert_into_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = signups.decode_messages(signup_messages(spark, tables_dir)).where(F.col("is_object"))
     fields = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
     document = F.to_json(F.map_filter(fields, lambda k, v: k != "_id"))
-    docs = df.select("partition", "offset", new_object_id().alias("_id"), document.alias("document"))
+    once = df.select("partition", "offset", document.alias("document")).distinct()
+    docs = once.withColumn("_id", new_object_id()).select("partition", "offset", "_id", "document")
     target = run_dir(spark, "collection")
     insert_documents(docs, target)
     return spark.read.parquet(target)

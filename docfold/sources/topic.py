@@ -55,5 +55,10 @@ def read_topic(
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): redelivered copies count once."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset): redelivered copies count once.
+
+    A redelivered message repeats the whole row, so a ``distinct()`` over all
+    columns is exact; it runs as a hash aggregate, whereas keeping one row per
+    key with ``dropDuplicates`` needs a sort because the payload is binary.
+    """
+    return messages.distinct()
