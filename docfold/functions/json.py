@@ -99,17 +99,13 @@ def json_kind(value: Column) -> Column:
     """JSON type of a VARIANT value.
 
     'object', 'array', 'string', 'number', 'boolean' or 'null' (JSON null);
-    SQL null when the value itself is SQL null (an absent key).
+    SQL null when the value itself is SQL null (an absent key).  The type is
+    read from one ``schema_of_variant`` call, so the expression stays small
+    when it is used many times in one projection.
     """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.isNotNull(), F.lit("number"))
-    )
+    code = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = F.regexp_replace(code, r"^(VOID)$", "NULL")
+    return F.lower(F.regexp_replace(named, r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$", "NUMBER"))
 
 
 def scalar_text(value: Column) -> Column:

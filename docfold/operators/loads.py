@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.json import decode_utf8, is_strict_json, json_kind, root_kind, scalar_text, variant_at
+from docfold.operators.filters import keep_where
 from docfold.operators.signups import SIGNUP_FIELDS
 from docfold.sources.files import json_files
 
@@ -98,13 +99,13 @@ def load_outcomes(files: DataFrame) -> DataFrame:
 
 def signup_rows(outcomes: DataFrame) -> DataFrame:
     """Rows of loadable files in the sign-up table's column order."""
-    ok = outcomes.where(F.col("reason").isNull())
+    ok = keep_where(outcomes, F.col("reason").isNull())
     return ok.select(*SIGNUP_FIELDS, F.col("path").alias("input_file_name"))
 
 
 def signup_rejects(outcomes: DataFrame) -> DataFrame:
     """(path, reason) of files that give no row."""
-    return outcomes.where(F.col("reason").isNotNull()).select("path", "reason")
+    return keep_where(outcomes, F.col("reason").isNotNull()).select("path", "reason")
 
 
 def element_documents(files: DataFrame) -> DataFrame:
@@ -113,13 +114,13 @@ def element_documents(files: DataFrame) -> DataFrame:
     Pretty-printed files read whole this way; files that are not strict JSON
     give nothing.
     """
-    df = parse_documents(files).where(F.col("is_json"))
-    objects = df.where(F.col("is_object")).select("path", F.lit(0).alias("pos"), "doc")
-    arrays = df.where(root_kind(F.col("text")) == "array").select(
-        "path", F.posexplode(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("pos", "doc")
+    df = parse_documents(files).select("path", "is_object", "doc")
+    elements = F.when(F.col("is_object"), F.array(F.col("doc"))).otherwise(
+        F.try_variant_get(F.col("doc"), "$", "array<variant>")
     )
-    arrays = arrays.where(json_kind(F.col("doc")) == "object")
-    return objects.unionByName(arrays)
+    df = df.select("path", F.posexplode(elements).alias("pos", "doc"))
+    df = df.withColumn("kind", json_kind(F.col("doc")))
+    return keep_where(df, F.coalesce(F.col("kind") == "object", F.lit(False))).drop("kind")
 
 
 def line_documents(lines: DataFrame) -> DataFrame:
@@ -133,4 +134,4 @@ def complete_line_rows(lines: DataFrame) -> DataFrame:
     keep = ~F.col("nested")
     for f in SIGNUP_FIELDS:
         keep = keep & F.col(f).isNotNull()
-    return df.where(keep).select(*SIGNUP_TABLE_COLUMNS)
+    return keep_where(df, keep).select(*SIGNUP_TABLE_COLUMNS)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from docfold.functions.json import decode_utf8, is_strict_json, json_kind, root_kind, scalar_text, variant_at
 from docfold.functions.text import folder_key, key_problem, record_path
+from docfold.operators.filters import keep_where
 
 SIGNUP_FIELDS = ["Name", "Age", "DOB", "Email", "Phone", "signup_at"]
 REJECT_REASONS = ["bad_utf8", "malformed_json", "not_object", "no_personal_info", "no_name", "bad_key"]
@@ -79,12 +80,12 @@ def classify_signups(messages: DataFrame, *, root: str = DEFAULT_ROOT, suffix_le
 
 def accepted(classified: DataFrame) -> DataFrame:
     """Messages that can be routed."""
-    return classified.where(F.col("reason").isNull())
+    return keep_where(classified, F.col("reason").isNull())
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """Messages that cannot be routed, with the first failing reason."""
-    return classified.where(F.col("reason").isNotNull())
+    return keep_where(classified, F.col("reason").isNotNull())
 
 
 def route_winners(classified: DataFrame) -> DataFrame:
@@ -111,9 +112,10 @@ def route_winners(classified: DataFrame) -> DataFrame:
 def extract_personal_info(messages: DataFrame) -> DataFrame:
     """Messages whose personal_info is a JSON object, with that object as JSON text."""
     df = decode_messages(messages)
-    pinfo = variant_at(F.col("doc"), "personal_info")
-    df = df.where(F.col("is_object")).withColumn("pi", pinfo)
-    return df.where(json_kind(F.col("pi")) == "object").withColumn("personal_info", F.to_json(F.col("pi")))
+    df = df.withColumn("pi", F.when(F.col("is_object"), variant_at(F.col("doc"), "personal_info")))
+    df = df.withColumn("pi_kind", json_kind(F.col("pi")))
+    df = keep_where(df, F.coalesce(F.col("pi_kind") == "object", F.lit(False)))
+    return df.withColumn("personal_info", F.to_json(F.col("pi")))
 
 
 
@@ -132,7 +134,7 @@ def parse_signup_documents(messages: DataFrame) -> DataFrame:
     The six fields come from ``personal_info`` (all null when it is absent or
     not an object).
     """
-    df = decode_messages(messages).where(F.col("is_object"))
+    df = keep_where(decode_messages(messages), F.col("is_object"))
     pinfo = variant_at(F.col("doc"), "personal_info")
     df = df.withColumn("pi", F.when(json_kind(pinfo) == "object", pinfo))
     return df.select("topic", "partition", "offset", "timestamp", *signup_columns(F.col("pi")))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold.operators import loads
+from docfold.operators.filters import keep_where
 from docfold.operators.loads import SIGNUP_TABLE_COLUMNS
+from docfold.operators.parallel import spread
 from docfold.schemas import SIGNUP_TABLE_SCHEMA
 from docfold.sinks.tables import append_by_name, ensure_table
 from docfold.sinks.topic import json_value, publish
@@ -26,7 +28,7 @@ from docfold.workspace import run_dir
 
 
 def signup_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "signup_files")
+    return spread(read_table(spark, tables_dir, "signup_files"))
 
 
 def usernew(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def tag_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_signup_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable file's flat object projected onto the six sign-up columns, nulls kept."""
-    docs = loads.parse_documents(files.json_files(signup_listing(spark, tables_dir))).where(F.col("is_object"))
+    docs = keep_where(loads.parse_documents(files.json_files(signup_listing(spark, tables_dir))), F.col("is_object"))
     return docs.select(*loads.flat_fields(F.col("doc")), F.col("path").alias("input_file_name"))
 
 

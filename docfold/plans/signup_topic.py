@@ -21,6 +21,7 @@ from docfold.functions.text import folder_key as folder_key_of
 from docfold.functions.time import format_dates as format_dates_of
 from docfold.functions.time import utc_day
 from docfold.operators import signups
+from docfold.operators.filters import keep_where
 from docfold.sinks.collection import insert_documents, new_object_id
 from docfold.sinks.files import write_keyed_files
 from docfold.sources.topic import distinct_messages, read_topic
@@ -66,7 +67,7 @@ def parse_signup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = signups.classify_signups(signup_messages(spark, tables_dir))
-    return df.where(F.col("name").isNotNull())
+    return keep_where(df, F.col("name").isNotNull())
 
 
 def require_signup_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def insert_into_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     carried; each insert gets a fresh ``_id``.  Returns the stored documents
     with the partition and offset of their source message.
     """
-    df = signups.decode_messages(signup_messages(spark, tables_dir)).where(F.col("is_object"))
+    df = keep_where(signups.decode_messages(signup_messages(spark, tables_dir)), F.col("is_object"))
     fields = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
     document = F.to_json(F.map_filter(fields, lambda k, v: k != "_id"))
     once = df.select("partition", "offset", document.alias("document")).distinct()

@@ -88,6 +88,9 @@ def json_lines(listing: DataFrame) -> DataFrame:
     Each line of a JSON-lines file that is strict JSON with an object root
     gives one row with the parsed document as VARIANT; other lines give none.
     """
-    lines = tagged_lines(listing)
-    ok = is_strict_json(F.col("line"))
-    return lines.where(ok & (root_kind(F.col("line")) == "object")).withColumn("doc", F.try_parse_json("line"))
+    from docfold.operators.filters import keep_where
+
+    lines = tagged_lines(listing).withColumn("parsed", F.try_parse_json("line"))
+    ok = is_strict_json(F.col("line"), F.col("parsed")) & (root_kind(F.col("line")) == "object")
+    lines = lines.withColumn("ok", ok)
+    return keep_where(lines, F.col("ok")).select("input_file_name", "line_number", "line", F.col("parsed").alias("doc"))

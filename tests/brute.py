@@ -165,3 +165,79 @@ def file_outcome(content):
 
 def loaded_paths(tables_dir: str) -> set[str]:
     return {r["input_file_name"] for r in table(tables_dir, "usernew") if r["input_file_name"] is not None}
+
+
+RESUME_TABLES = ["personal", "location", "education", "skills", "works", "certificates", "projects"]
+RESUME_OBJECTS = {
+    "personal": ("Personal_info", ["name", "Age", "DOB", "email", "phone"]),
+    "location": ("location", ["address", "postalCode", "city", "countryCode"]),
+    "education": ("education", ["area", "studyType", "institution", "startDate", "endDate", "score"]),
+    "works": ("work", ["name", "position", "startDate", "endDate"]),
+}
+RESUME_ARRAYS = {
+    "certificates": ("certificates", ["name", "date", "issuer"]),
+    "projects": ("projects", ["name", "description", "role"]),
+}
+SOFT = ["Englishspeaking", "Englishwriting", "Leadership"]
+
+
+def _nested(v):
+    return isinstance(v, (dict, list))
+
+
+def _elements(arr, keys):
+    """(reason or None, rows) for an array of objects with ``keys``."""
+    if any(not isinstance(e, dict) for e in arr):
+        return "bad_shape", None
+    if any(_nested(e.get(k)) for e in arr for k in keys):
+        return "bad_shape", None
+    if not arr:
+        return "null_value", None
+    if any(all(e.get(k) is None for e in arr) for k in keys):
+        return "null_value", None
+    return None, [tuple(as_text(e.get(k)) for k in keys) for e in arr]
+
+
+def resume_section(text, table):
+    """(reason or None, value) of one résumé table for one file's text."""
+    ok, doc = strict(text)
+    if not ok or not isinstance(doc, dict):
+        return "unreadable", None
+    if table in RESUME_OBJECTS:
+        key, keys = RESUME_OBJECTS[table]
+    elif table in RESUME_ARRAYS:
+        key, keys = RESUME_ARRAYS[table]
+    else:
+        key = "skills"
+    sec = doc.get(key)
+    if sec is None:
+        return "section_missing", None
+    if table in RESUME_OBJECTS:
+        if not isinstance(sec, dict) or any(_nested(sec.get(k)) for k in keys):
+            return "bad_shape", None
+        vals = tuple(as_text(sec.get(k)) for k in keys)
+        return ("null_value", None) if None in vals else (None, vals)
+    if table in RESUME_ARRAYS:
+        if not isinstance(sec, list):
+            return "bad_shape", None
+        return _elements(sec, keys)
+    if not isinstance(sec, dict):
+        return "bad_shape", None
+    soft, tech = sec.get("Softskills"), sec.get("Techskills")
+    if soft is not None and not isinstance(soft, list) or tech is not None and not isinstance(tech, list):
+        return "bad_shape", None
+    soft, tech = soft or [], tech or []
+    if any(not isinstance(e, dict) for e in soft) or any(not isinstance(e, dict) for e in tech):
+        return "bad_shape", None
+    if any(len(e) == 0 for e in tech):
+        return "bad_shape", None
+    if any(_nested(e.get(k)) for e in soft for k in SOFT):
+        return "bad_shape", None
+    firsts = [next(iter(e.items())) for e in tech]
+    if any(_nested(v) for _, v in firsts):
+        return "bad_shape", None
+    if not soft or not tech:
+        return "null_value", None
+    if any(all(e.get(k) is None for e in soft) for k in SOFT) or all(v is None for _, v in firsts):
+        return "null_value", None
+    return None, ([tuple(as_text(e.get(k)) for k in SOFT) for e in soft], [(k, as_text(v)) for k, v in firsts])
