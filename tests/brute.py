@@ -241,3 +241,12 @@ def resume_section(text, table):
     if any(all(e.get(k) is None for e in soft) for k in SOFT) or all(v is None for _, v in firsts):
         return "null_value", None
     return None, ([tuple(as_text(e.get(k)) for k in SOFT) for e in soft], [(k, as_text(v)) for k, v in firsts])
+
+
+def milestones(tables_dir: str, every: int = 1000) -> dict[int, int]:
+    total, out = 0, {}
+    for seq, word in word_tuples(tables_dir):
+        total += weight(word)
+        if total > 0 and total % every == 0:
+            out[seq] = total
+    return out
