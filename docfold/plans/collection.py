@@ -116,3 +116,18 @@ def collection_to_signup_table(spark: SparkSession, tables_dir: str) -> DataFram
     ensure_table(spark, table, SIGNUP_TABLE_SCHEMA, location=run_dir(spark, "usernew"))
     load_signup_files_into(spark, listing, table)
     return spark.table(table)
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored table.
+SCAN_PROFILE_COLLECTION_SQL = """
+SELECT _id, personal_info, address FROM profile_docs
+"""
+
+SELECT_NESTED_FIELDS_SQL = """
+SELECT _id, personal_info.Name AS Name, personal_info.Age AS Age, personal_info.Gender AS Gender, address
+FROM profile_docs
+"""
+
+SYNTHETIC_EMAIL_SQL = """
+SELECT _id, personal_info.Name || '@example.com' AS email FROM profile_docs
+"""

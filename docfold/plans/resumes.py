@@ -160,3 +160,17 @@ def resume_section_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fanout_into(spark, resume_listing(spark, tables_dir), targets,
                       prior_ledger=lineage(spark, tables_dir))
     return out.where(F.col("outcome") == "rejected").select("input_file_name", "table_name", "reason")
+
+
+# Reference SQL (DuckDB dialect) stating the same result over the stored tables.
+LOAD_STATUS_SQL = """
+WITH files AS (
+  SELECT path FROM resume_files WHERE suffix(regexp_extract(path, '[^/]*$'), '.json')
+), names(table_name) AS (
+  VALUES ('personal'), ('location'), ('education'), ('skills'), ('works'), ('certificates'), ('projects')
+)
+SELECT f.path AS input_file_name, n.table_name,
+       EXISTS (SELECT 1 FROM fanout_lineage AS l
+               WHERE l.table_name = n.table_name AND l.input_file_name = f.path) AS loaded
+FROM files AS f CROSS JOIN names AS n
+"""

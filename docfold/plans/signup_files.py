@@ -180,3 +180,46 @@ def publish_documents_to_topic(spark: SparkSession, tables_dir: str) -> DataFram
     topic_dir = run_dir(spark, "topic")
     publish(values, "usernew", path=topic_dir)
     return spark.read.parquet(topic_dir).select(F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored tables.
+LIST_JSON_FILES_SQL = """
+SELECT path FROM signup_files WHERE suffix(regexp_extract(path, '[^/]*$'), '.json')
+"""
+
+LOADED_FILES_SQL = """
+SELECT DISTINCT input_file_name FROM usernew WHERE input_file_name IS NOT NULL
+"""
+
+NEW_FILES_ONLY_SQL = """
+SELECT f.path FROM signup_files AS f
+WHERE suffix(regexp_extract(f.path, '[^/]*$'), '.json')
+  AND NOT EXISTS (SELECT 1 FROM usernew AS u WHERE u.input_file_name = f.path)
+"""
+
+SCAN_TARGET_TABLE_SQL = """
+SELECT Name, Age, DOB, Email, Phone, signup_at, input_file_name FROM usernew
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT Name, Age, DOB, Email, Phone, signup_at, input_file_name FROM usernew
+WHERE Name IS NOT NULL AND Age IS NOT NULL AND DOB IS NOT NULL AND Email IS NOT NULL
+  AND Phone IS NOT NULL AND signup_at IS NOT NULL AND input_file_name IS NOT NULL
+"""
+
+DUPLICATE_USERNEW_ROWS_SQL = """
+SELECT Name, Age, DOB, Email, Phone, signup_at, input_file_name, CAST(COUNT(*) AS BIGINT) AS copies
+FROM usernew
+GROUP BY ALL
+HAVING COUNT(*) >= 2
+"""
+
+TABLE_PREVIEW_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY input_file_name NULLS FIRST, Name NULLS FIRST, Age NULLS FIRST,
+                                DOB NULLS FIRST, Email NULLS FIRST, Phone NULLS FIRST, signup_at NULLS FIRST) AS INTEGER)
+         AS row_number,
+       Name, Age, DOB, Email, Phone, signup_at, input_file_name
+FROM usernew
+ORDER BY row_number
+LIMIT 100
+"""

@@ -205,3 +205,26 @@ def insert_into_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_dir(spark, "collection")
     insert_documents(docs, target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored table.
+IDLE_HEARTBEATS_SQL = """
+WITH t AS (
+  SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") AS us FROM signup_topic
+), bounds AS (
+  SELECT MIN(us) AS lo, MAX(us) AS hi FROM t
+), grid AS (
+  SELECT g * 11000000 AS g
+  FROM bounds, range(lo // 11000000 + 1, hi // 11000000 + 1) AS r(g)
+)
+SELECT make_timestamp(g) AS tick_at FROM grid
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.us >= grid.g - 1000000 AND t.us < grid.g)
+"""
+
+FORMAT_DATES_SQL = """
+SELECT DISTINCT "partition", "offset",
+       strftime(make_timestamp(epoch_us("timestamp")), '%Y') AS year,
+       strftime(make_timestamp(epoch_us("timestamp")), '%m/%d/%Y') AS us_date,
+       strftime(make_timestamp(epoch_us("timestamp")), '%Y-%m-%d %H:%M:%S') AS ts_text
+FROM signup_topic
+"""

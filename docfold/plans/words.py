@@ -57,3 +57,52 @@ def seeded_draw(
     """A repeatable uniform integer in [lo, hi] for every tuple id."""
     seqs = word_stream(spark, tables_dir).select("seq").distinct()
     return seqs.select("seq", seeded_draw_of(F.col("seq"), seed, field, lo, hi).alias("value"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored table.
+WEIGHTED_WORD_COUNT_SQL = """
+SELECT word, CAST(SUM(CASE WHEN word = 'dog' THEN 10 ELSE 1 END) AS BIGINT) AS count
+FROM (SELECT DISTINCT seq, word FROM word_stream) AS t
+WHERE word IS NOT NULL
+GROUP BY word
+"""
+
+WEIGHTED_TOTAL_SQL = """
+SELECT CAST(COALESCE(SUM(CASE WHEN word = 'dog' THEN 10 ELSE 1 END), 0) AS BIGINT) AS total
+FROM (SELECT DISTINCT seq, word FROM word_stream) AS t
+WHERE word IS NOT NULL
+"""
+
+RUNNING_WORD_COUNT_SQL = """
+SELECT seq, word,
+       CAST(SUM(CASE WHEN word = 'dog' THEN 10 ELSE 1 END)
+            OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
+FROM (SELECT DISTINCT seq, word FROM word_stream) AS t
+WHERE word IS NOT NULL
+"""
+
+TOTAL_MILESTONES_SQL = """
+SELECT seq, total FROM (
+  SELECT seq,
+         CAST(SUM(CASE WHEN word = 'dog' THEN 10 ELSE 1 END)
+              OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+  FROM (SELECT DISTINCT seq, word FROM word_stream) AS t
+  WHERE word IS NOT NULL
+) AS r
+WHERE total > 0 AND total % 1000 = 0
+"""
+
+CYCLE_WORDS_SQL = """
+SELECT seq, (['dog', 'cat', 'zebra', 'elephant'])[CAST((ROW_NUMBER() OVER (ORDER BY seq) - 1) % 4 AS INTEGER) + 1] AS word
+FROM (SELECT DISTINCT seq FROM word_stream) AS t
+"""
+
+HEAVY_HITTERS_SQL = """
+WITH c AS (
+  SELECT word, CAST(SUM(CASE WHEN word = 'dog' THEN 10 ELSE 1 END) AS BIGINT) AS count
+  FROM (SELECT DISTINCT seq, word FROM word_stream) AS t
+  WHERE word IS NOT NULL
+  GROUP BY word
+)
+SELECT word, count AS approx_count FROM c WHERE count >= 0.001 * (SELECT SUM(count) FROM c)
+"""
