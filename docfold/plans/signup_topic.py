@@ -22,6 +22,7 @@ from docfold.functions.time import format_dates as format_dates_of
 from docfold.functions.time import utc_day
 from docfold.operators import signups
 from docfold.operators.filters import keep_where
+from docfold.operators.parallel import spread
 from docfold.sinks.collection import insert_documents, new_object_id
 from docfold.sinks.files import write_keyed_files
 from docfold.sources.topic import distinct_messages, read_topic
@@ -33,7 +34,7 @@ SIGNUP_TOPIC = "base"
 
 def signup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the sign-up topic stored under ``tables_dir``, copies included."""
-    return read_topic(spark, SIGNUP_TOPIC, path=f"{tables_dir.rstrip('/')}/signup_topic.parquet")
+    return spread(read_topic(spark, SIGNUP_TOPIC, path=f"{tables_dir.rstrip('/')}/signup_topic.parquet"))
 
 
 def read_signup_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
