@@ -69,6 +69,10 @@ def running_sum(
     values and ``order_col`` not greater than this row's (``order_col`` unique).
     """
     by = by or []
+    # The input (often a de-duplicated scan) feeds three branches: the bounds,
+    # the local windows and the bucket totals.  A reliable checkpoint stores it
+    # once in the shared checkpoint folder instead of recomputing it per branch.
+    df = df.checkpoint(eager=True)
     lo, width = _buckets(df, order_col, rows_per_bucket)
     b = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     local_w = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)

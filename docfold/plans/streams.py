@@ -17,7 +17,7 @@ from docfold.operators.loads import SIGNUP_TABLE_COLUMNS
 from docfold.plans.resumes import fanout_into
 from docfold.schemas import RESUME_TABLE_SCHEMAS, SIGNUP_TABLE_SCHEMA
 from docfold.sinks.tables import append_by_name, ensure_table
-from docfold.streaming import ingest, loads as stream_loads, word_count
+from docfold.streaming import ingest, loads as stream_loads, routing, word_count
 
 SIGNUP_DDL = ", ".join(f"{c} string" for c in SIGNUP_TABLE_COLUMNS)
 
@@ -108,3 +108,9 @@ def resume_topic_ingest(spark: SparkSession, messages: DataFrame, work: str) ->
     """Ingest a topic stream up to what has arrived; returns everything ingested so far."""
     ingest.start_ingest(messages, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return ingest.read_ingested(spark, f"{work}/out")
+
+
+def stream_route_signups(spark: SparkSession, messages: DataFrame, out_root: str, work: str) -> DataFrame:
+    """Route a topic stream to per-user files; returns the document filed at every path."""
+    routing.start_routing(messages, out_root, work).awaitTermination()
+    return routing.routed_documents(spark, work)
