@@ -174,3 +174,30 @@ SELECT f.path AS input_file_name, n.table_name,
                WHERE l.table_name = n.table_name AND l.input_file_name = f.path) AS loaded
 FROM files AS f CROSS JOIN names AS n
 """
+
+
+def load_resume_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-runnable batch load of résumé location sections into a location table.
+
+    The location form of the incremental loader: files the location table
+    already holds (its lineage) are skipped, valid location sections are
+    appended and the rest are quarantined.  Returns the rows appended.
+    """
+    targets = create_resume_tables(spark, ["location"], prefix="locations")
+    prior = lineage(spark, tables_dir).where(F.col("table_name") == "location")
+    fanout_into(spark, resume_listing(spark, tables_dir), targets, prior_ledger=prior)
+    return spark.table(targets["location"])
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new inputs each load quarantines, per target table and reason.
+
+    Covers the seven résumé tables (sections rejected by the fan-out) and the
+    sign-up table (new files the batch load could not load).
+    """
+    from docfold.plans.signup_files import signup_file_rejects
+
+    sections = resume_section_rejects(spark, tables_dir).select("table_name", "reason")
+    signup = signup_file_rejects(spark, tables_dir).select(F.lit("usernew").alias("table_name"), "reason")
+    both = sections.unionByName(signup)
+    return both.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("inputs"))

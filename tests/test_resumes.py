@@ -111,3 +111,33 @@ def test_restart_after_partial_load_fills_only_missing(spark, tables):
     for r in out.collect():
         by_table.setdefault(r.table_name, set()).add(r.outcome)
     assert "loaded" not in by_table["personal"] and "loaded" not in by_table["location"]
+
+
+def test_load_resume_locations_skips_held_files(spark, tables):
+    held = {p for p, t in lineage_pairs(tables) if t == "location"}
+    want = {}
+    for path, text in listed(tables):
+        reason, value = brute.resume_section(text, "location")
+        if reason is None and path not in held:
+            want[path] = value
+    got = {r.input_file_name: tuple(r)[:-1] for r in resumes.load_resume_locations(spark, tables).collect()}
+    assert got == want
+
+
+def test_quarantine_summary_counts(spark, tables):
+    rows = {(r.table_name, r.reason): r.inputs for r in resumes.quarantine_summary(spark, tables).collect()}
+    held = lineage_pairs(tables)
+    want = {}
+    for path, text in listed(tables):
+        for t in brute.RESUME_TABLES:
+            if (path, t) not in held:
+                reason, _ = brute.resume_section(text, t)
+                if reason:
+                    want[(t, reason)] = want.get((t, reason), 0) + 1
+    loaded = brute.loaded_paths(tables)
+    for r in brute.json_listing(tables, "signup_files"):
+        if r["path"] not in loaded:
+            reason, _ = brute.file_outcome(r["content"])
+            if reason:
+                want[("usernew", reason)] = want.get(("usernew", reason), 0) + 1
+    assert rows == want
