@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from docfold.operators import people
 from docfold.operators.parallel import spread
 from docfold.sinks.files import write_keyed_files
-from docfold.sources.files import json_files
 from docfold.sources.tables import read_table
 from docfold.workspace import run_dir
 

@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.functions.json import json_kind, scalar_text, variant_at
-from docfold.functions.text import folder_key as folder_key_of
 from docfold.functions.time import format_dates as format_dates_of
 from docfold.functions.time import utc_day
 from docfold.operators import signups
@@ -25,7 +23,9 @@ from docfold.operators.filters import keep_where
 from docfold.operators.parallel import spread
 from docfold.sinks.collection import insert_documents, new_object_id
 from docfold.sinks.files import write_keyed_files
-from docfold.sources.topic import distinct_messages, read_topic
+from docfold.sources.tables import stream_table
+from docfold.sources.topic import TOPIC_SCHEMA, distinct_messages, read_topic
+from docfold.streaming import routing
 from docfold.streaming.heartbeats import idle_ticks
 from docfold.workspace import run_dir
 
@@ -88,18 +88,19 @@ def record_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_signups_to(spark: SparkSession, tables_dir: str, out_root: str, *, suffix_length: int = 4) -> DataFrame:
-    """Route every valid message to its per-user document file below ``out_root``.
-
-    The winner of each path is stored first as a table in the run folder (a
-    lineage cut that survives executor loss), then the files are written from
-    it, replacing older versions.  Returns path, document, partition, offset.
+    """Route every valid message of the stored topic to its per-user file below ``out_root``.
+
+    Runs the continuous router (``streaming.routing``) over the stored topic
+    from its earliest offset: rejected messages are quarantined with their
+    reason, each path's winner is recorded in a ledger before its file is
+    written (replacing an older one), and progress is committed to the
+    checkpoint so a restart neither loses nor repeats messages.  Returns
+    path, document, partition, offset of the document filed at every path.
     """
-    classified = signups.classify_signups(signup_messages(spark, tables_dir), suffix_length=suffix_length)
-    winners_dir = run_dir(spark, "route-winners")
-    signups.route_winners(classified).write.parquet(winners_dir)
-    winners = spark.read.parquet(winners_dir)
-    write_keyed_files(winners, out_root, content_col="document")
-    return winners.select("path", "document", "partition", "offset")
+    work = run_dir(spark, "route")
+    topic = stream_table(spark, tables_dir, "signup_topic", TOPIC_SCHEMA).where(F.col("topic") == SIGNUP_TOPIC)
+    routing.start_routing(topic, out_root, work, suffix_length=suffix_length).awaitTermination()
+    return routing.routed_documents(spark, work)
 
 
 def route_signups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import signups
+from docfold.operators.parallel import spread
 from docfold.sinks.files import write_keyed_files
 
 WINNER_COLUMNS = ["path", "document", "partition", "offset", "timestamp"]
@@ -34,7 +35,7 @@ def route_batch_writer(out_root: str, work: str, suffix_length: int = 4):
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = signups.classify_signups(batch, suffix_length=suffix_length)
+        classified = signups.classify_signups(spread(batch), suffix_length=suffix_length)
         signups.rejected(classified).select("topic", "partition", "offset", "reason").distinct().write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/batch_id={batch_id}")

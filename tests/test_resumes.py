@@ -40,8 +40,6 @@ def test_projection_matches_model(spark, tables, table):
 
 
 def test_first_tech_skill_entries(spark, tables):
-    import json
-
     got = {(r.input_file_name, r.pos): (r.Skill, r.Rating) for r in resumes.first_tech_skill_entries(spark, tables).collect()}
     want = {}
     for path, text in listed(tables):
