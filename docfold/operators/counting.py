@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfold.workspace import shared_root
+
 HEAVY_WORD = "dog"
 HEAVY_WEIGHT = 10
 
@@ -72,6 +74,7 @@ def running_sum(
     # The input (often a de-duplicated scan) feeds three branches: the bounds,
     # the local windows and the bucket totals.  A reliable checkpoint stores it
     # once in the shared checkpoint folder instead of recomputing it per branch.
+    shared_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     lo, width = _buckets(df, order_col, rows_per_bucket)
     b = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))

@@ -29,8 +29,15 @@ def _export(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     winners = people.first_per_path(candidates)
     winners.write.parquet(f"{work}/winners")
     winners = spark.read.parquet(f"{work}/winners")
-    write_keyed_files(winners, run_dir(spark, "user-context-text"), create_only=True)
-    return winners, people.later_entries(candidates, winners)
+    written = write_keyed_files(winners, run_dir(spark, "user-context-text"), create_only=True)
+    # Conflicts: later entries for a path, plus winners whose file already existed.
+    later = people.later_entries(candidates, winners)
+    existed = winners.join(written.where(F.col("status") == "exists").select("path"), "path", "left_semi")
+    report = later.select("path", "input_file_name", "list_key", "pos").unionByName(
+        existed.select("path", "input_file_name", "list_key", "pos")
+    )
+    report.write.parquet(f"{work}/conflicts")
+    return winners, spark.read.parquet(f"{work}/conflicts")
 
 
 def export_people_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
