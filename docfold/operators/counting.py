@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docfold.workspace import shared_root
+from docfold.workspace import run_dir
 
 HEAVY_WORD = "dog"
 HEAVY_WEIGHT = 10
@@ -66,16 +66,22 @@ def running_sum(
     *,
     out_col: str = "running",
     rows_per_bucket: int = 1_000_000,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows with the same ``by``
     values and ``order_col`` not greater than this row's (``order_col`` unique).
+
+    Pass ``materialize=False`` when ``df`` is already cached or cheap to recompute.
     """
     by = by or []
-    # The input (often a de-duplicated scan) feeds three branches: the bounds,
-    # the local windows and the bucket totals.  A reliable checkpoint stores it
-    # once in the shared checkpoint folder instead of recomputing it per branch.
-    shared_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    if materialize:
+        # The input (often a de-duplicated scan) feeds three branches: the
+        # bounds, the local windows and the bucket totals.  Writing it once as
+        # a Parquet table in the shared run folder replaces three recomputations
+        # with one columnar write and cheap scans, and cuts the lineage.
+        where = run_dir(df.sparkSession, "running-sum-input")
+        df.write.parquet(where)
+        df = df.sparkSession.read.parquet(where)
     lo, width = _buckets(df, order_col, rows_per_bucket)
     b = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     local_w = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)

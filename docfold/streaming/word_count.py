@@ -101,7 +101,7 @@ def milestone_batch_writer(out_dir: str, progress_dir: str, every: int):
         tuples = tuples.withColumn("weight", word_weight(F.col("word"))).cache()
         summary = tuples.agg(F.sum("weight").alias("w"), F.max("seq").alias("m")).first()
         if summary["m"] is not None:
-            run = running_sum(tuples, "seq", "weight", out_col="run")
+            run = running_sum(tuples, "seq", "weight", out_col="run", materialize=False)
             run = run.withColumn("total", F.col("run") + F.lit(total))
             hit = (F.col("total") > 0) & (F.pmod(F.col("total"), F.lit(every)) == 0)
             run.where(hit).select("seq", "total").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
