@@ -12,7 +12,7 @@ A résumé file holds one nested JSON object.  Each table takes one section:
     certificates   certificates   [{name, date, issuer}] kept whole as one array
     projects       projects       [{name, description, role}] -> (Project_name, discription, role)
 
-Sections are judged independently, so one bad section never blocks the
+Sections are checked independently, so one bad section never blocks the
 others.  A section that cannot be loaded gets the first reason that applies:
 
     unreadable       not valid UTF-8, not strict JSON, or the root is not an object

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docfold.operators import incremental, resumes
 from docfold.operators.parallel import spread
+from docfold.plans.signup_files import signup_file_rejects
 from docfold.schemas import RESUME_TABLE_SCHEMAS
 from docfold.sinks.tables import append_by_name, ensure_table
 from docfold.sources.files import json_files
@@ -124,19 +125,19 @@ def fanout_into(
     resumes.parse_resumes(todo, tables).write.parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
 
-    judged = need.join(resumes.section_reasons(parsed, tables), ["path", "table_name"], "left")
-    judged.write.parquet(f"{work}/judged")
-    judged = spark.read.parquet(f"{work}/judged")
+    checked = need.join(resumes.section_reasons(parsed, tables), ["path", "table_name"], "left")
+    checked.write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
     for table, name in targets.items():
-        wanted = judged.where((F.col("table_name") == table) & F.col("reason").isNull()).select("path")
+        wanted = checked.where((F.col("table_name") == table) & F.col("reason").isNull()).select("path")
         rows = resumes.section_rows(parsed.join(wanted, "path", "left_semi"), table)
         append_by_name(rows, name)
-    judged.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
 
     done = status.where(F.col("loaded")).select(
         "input_file_name", "table_name", F.lit("already").alias("outcome"), F.lit(None).cast("string").alias("reason")
     )
-    fresh = judged.select(
+    fresh = checked.select(
         F.col("path").alias("input_file_name"),
         "table_name",
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
@@ -195,8 +196,6 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Covers the seven résumé tables (sections rejected by the fan-out) and the
     sign-up table (new files the batch load could not load).
     """
-    from docfold.plans.signup_files import signup_file_rejects
-
     sections = resume_section_rejects(spark, tables_dir).select("table_name", "reason")
     signup = signup_file_rejects(spark, tables_dir).select(F.lit("usernew").alias("table_name"), "reason")
     both = sections.unionByName(signup)
