@@ -92,14 +92,15 @@ def route_signups_to(spark: SparkSession, tables_dir: str, out_root: str, *, suf
 
     Runs the continuous router (``streaming.routing``) over the stored topic
     from its earliest offset: rejected messages are quarantined with their
-    reason, each path's winner is recorded in a ledger before its file is
-    written (replacing an older one), and progress is committed to the
-    checkpoint so a restart neither loses nor repeats messages.  Returns
+    reason, each path's winner is kept in keyed state and recorded in a
+    ledger before its file is written (replacing an older one), and progress
+    is committed to the checkpoints so a restart neither loses nor repeats
+    messages.  Returns
     path, document, partition, offset of the document filed at every path.
     """
     work = run_dir(spark, "route")
     topic = stream_table(spark, tables_dir, "signup_topic", TOPIC_SCHEMA).where(F.col("topic") == SIGNUP_TOPIC)
-    routing.start_routing(topic, out_root, work, suffix_length=suffix_length).awaitTermination()
+    routing.run_routing(topic, out_root, work, suffix_length=suffix_length)
     return routing.routed_documents(spark, work)
 
 

@@ -112,5 +112,5 @@ def resume_topic_ingest(spark: SparkSession, messages: DataFrame, work: str) ->
 
 def stream_route_signups(spark: SparkSession, messages: DataFrame, out_root: str, work: str) -> DataFrame:
     """Route a topic stream to per-user files; returns the document filed at every path."""
-    routing.start_routing(messages, out_root, work).awaitTermination()
+    routing.run_routing(messages, out_root, work)
     return routing.routed_documents(spark, work)

@@ -1,13 +1,18 @@
 """Continuous sign-up routing from a topic stream.
 
-Each micro-batch is classified and reduced to one winner per path, exactly
-as the batch job does.  Across micro-batches the latest message must still
-win, even when a late message (older timestamp) arrives in a later batch, so
-every batch's winners are recorded in a ledger table under the work folder.
-A batch's winner is written only when it is newer than the best recorded
-winner of its path.  Rejected messages are quarantined with their reason.
-Ledger and quarantine are written per batch id (overwritten if the batch is
-re-run) and progress is committed to the checkpoint, so a restart neither
+Two streaming queries share the topic, each with its own checkpoint:
+
+* routing: accepted messages are grouped by path into keyed state
+  (``applyInPandasWithState``) holding the best (timestamp, partition,
+  offset) seen so far.  A message that beats the stored best, even when it
+  arrives in a later micro-batch than a newer one, becomes the path's new
+  winner; everything else is dropped.  Each micro-batch therefore touches
+  only the paths it carries.  The winners are recorded in a ledger table and
+  their files are written (replacing older ones) in ``foreachBatch``.
+* quarantine: rejected messages with their reason, appended to a Parquet
+  folder by the exactly-once file sink.
+
+Progress of both is committed to their checkpoints, so a restart neither
 loses nor repeats messages.
 """
 
@@ -16,40 +21,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import signups
-from docfold.operators.parallel import spread
 from docfold.sinks.files import write_keyed_files
 
-WINNER_COLUMNS = ["path", "document", "partition", "offset", "timestamp"]
+WINNER_SCHEMA = "path string, document string, partition int, offset long, ts_us long"
+WINNER_STATE = "ts_us long, partition int, offset long"
+
+
+def _best_per_path():
+    # Runs on the executors; self-contained so it ships by value.
+    def update(key, batches, state):
+        import pandas as pd
 
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        top = pdf.sort_values(["ts_us", "partition", "offset"]).iloc[-1]
+        candidate = (int(top["ts_us"]), int(top["partition"]), int(top["offset"]))
+        if state.exists and tuple(state.get) >= candidate:
+            return
+        state.update(candidate)
+        yield pd.DataFrame(
+            {
+                "path": [key[0]],
+                "document": [top["document"]],
+                "partition": [candidate[1]],
+                "offset": [candidate[2]],
+                "ts_us": [candidate[0]],
+            }
+        ).astype({"partition": "int32", "offset": "int64", "ts_us": "int64"})
 
-def _order() -> F.Column:
-    return F.struct("timestamp", "partition", "offset")
+    return update
 
 
-def route_batch_writer(out_root: str, work: str, suffix_length: int = 4):
-    ledger = f"{work}/winners"
-    quarantine = f"{work}/rejects"
+def winner_updates(classified: DataFrame) -> DataFrame:
+    """Streaming (path, document, partition, offset, ts_us) rows, one per path whose winner changed."""
+    msgs = signups.accepted(classified).select(
+        "path",
+        F.to_json(F.col("personal_info")).alias("document"),
+        "partition",
+        "offset",
+        F.unix_micros("timestamp").alias("ts_us"),
+    )
+    return msgs.groupBy("path").applyInPandasWithState(
+        _best_per_path(),
+        outputStructType=WINNER_SCHEMA,
+        stateStructType=WINNER_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
 
+def winner_writer(out_root: str, ledger: str):
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = signups.classify_signups(spread(batch), suffix_length=suffix_length)
-        signups.rejected(classified).select("topic", "partition", "offset", "reason").distinct().write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
-        winners = signups.route_winners(classified)
-        try:
-            prior = spark.read.parquet(ledger).where(F.col("batch_id") != F.lit(batch_id))
-            best = prior.join(winners.select("path"), "path", "left_semi").groupBy("path").agg(
-                F.max(_order()).alias("best")
-            )
-            winners = winners.join(best, "path", "left").where(F.col("best").isNull() | (_order() > F.col("best")))
-        except AnalysisException:
-            pass
         staged = f"{ledger}/batch_id={batch_id}"
-        winners.select(*WINNER_COLUMNS).write.mode("overwrite").parquet(staged)
+        batch.write.mode("overwrite").parquet(staged)
         write_keyed_files(spark.read.parquet(staged), out_root, content_col="document")
 
     return each
@@ -57,21 +88,43 @@ def route_batch_writer(out_root: str, work: str, suffix_length: int = 4):
 
 def start_routing(
     messages: DataFrame, out_root: str, work: str, *, suffix_length: int = 4, available_now: bool = True
-) -> StreamingQuery:
-    """Start (or resume, with the same ``work`` folder) routing a topic stream to ``out_root``."""
-    writer = messages.writeStream.foreachBatch(route_batch_writer(out_root, work, suffix_length)).option(
-        "checkpointLocation", f"{work}/checkpoint"
+) -> list[StreamingQuery]:
+    """Start (or resume, with the same ``work`` folder) routing and quarantine of a topic stream."""
+    classified = signups.classify_signups(messages, suffix_length=suffix_length)
+    route = winner_updates(classified).writeStream.foreachBatch(winner_writer(out_root, f"{work}/winners"))
+    route = route.option("checkpointLocation", f"{work}/checkpoint-route")
+    rejects = (
+        signups.rejected(classified)
+        .select("topic", "partition", "offset", "reason")
+        .writeStream.format("parquet")
+        .option("path", f"{work}/rejects")
+        .option("checkpointLocation", f"{work}/checkpoint-rejects")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if available_now:
+        route, rejects = route.trigger(availableNow=True), rejects.trigger(availableNow=True)
+    return [route.start(), rejects.start()]
+
+
+def run_routing(messages: DataFrame, out_root: str, work: str, *, suffix_length: int = 4) -> None:
+    """Route everything that has arrived, then stop."""
+    for query in start_routing(messages, out_root, work, suffix_length=suffix_length):
+        query.awaitTermination()
 
 
 def routed_documents(spark, work: str) -> DataFrame:
-    """The document currently filed at every path: the best ledger entry per path."""
+    """The document currently filed at every path: the newest ledger entry per path."""
     try:
         ledger = spark.read.parquet(f"{work}/winners")
     except AnalysisException:
         return spark.createDataFrame([], "path string, document string, partition int, offset long")
     entry = F.struct("document", "partition", "offset")
-    best = ledger.groupBy("path").agg(F.max_by(entry, _order()).alias("e"))
+    best = ledger.groupBy("path").agg(F.max_by(entry, F.struct("ts_us", "partition", "offset")).alias("e"))
     return best.select("path", "e.document", "e.partition", "e.offset")
+
+
+def quarantined(spark, work: str) -> DataFrame:
+    """Rejected messages with their reason, as quarantined so far."""
+    try:
+        return spark.read.parquet(f"{work}/rejects")
+    except AnalysisException:
+        return spark.createDataFrame([], "topic string, partition int, offset long, reason string")

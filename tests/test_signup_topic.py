@@ -127,3 +127,20 @@ def test_idle_heartbeats_match_scan(spark, tables):
         g += step
     got = {int(r.tick_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) for r in signup_topic.idle_heartbeats(spark, tables).collect()}
     assert got == want
+
+
+def test_router_quarantines_every_reject(spark, tables):
+    from docfold.sources.tables import stream_table
+    from docfold.sources.topic import TOPIC_SCHEMA
+    from docfold.streaming import routing
+    from docfold.workspace import run_dir
+
+    work = run_dir(spark, "router-test")
+    routing.run_routing(stream_table(spark, tables, "signup_topic", TOPIC_SCHEMA), run_dir(spark, "router-out"), work)
+    got = {(r.partition, r.offset): r.reason for r in routing.quarantined(spark, work).distinct().collect()}
+    want = {}
+    for m in brute.messages(tables):
+        reason = brute.classify(m)[0]
+        if reason:
+            want[(m["partition"], m["offset"])] = reason
+    assert got == want
