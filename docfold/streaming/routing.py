@@ -2,13 +2,13 @@
 
 Two streaming queries share the topic, each with its own checkpoint:
 
-* routing: accepted messages are grouped by path into keyed state
-  (``applyInPandasWithState``) holding the best (timestamp, partition,
-  offset) seen so far.  A message that beats the stored best, even when it
-  arrives in a later micro-batch than a newer one, becomes the path's new
-  winner; everything else is dropped.  Each micro-batch therefore touches
-  only the paths it carries.  The winners are recorded in a ledger table and
-  their files are written (replacing older ones) in ``foreachBatch``.
+* routing: accepted messages are aggregated per path in the state store
+  (``groupBy(path).agg(max_by(...))`` in update mode), which keeps the best
+  (timestamp, partition, offset) seen so far, so a late message arriving in
+  a later micro-batch never displaces a newer one.  The aggregation is a
+  JVM-side partial aggregate and each micro-batch touches only the paths it
+  carries.  The updated winners are recorded in a ledger table and their
+  files are written (replacing older ones) in ``foreachBatch``.
 * quarantine: rejected messages with their reason, appended to a Parquet
   folder by the exactly-once file sink.
 
@@ -21,59 +21,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import signups
 from docfold.sinks.files import write_keyed_files
 
-WINNER_SCHEMA = "path string, document string, partition int, offset long, ts_us long"
-WINNER_STATE = "ts_us long, partition int, offset long"
-
-
-def _best_per_path():
-    # Runs on the executors; self-contained so it ships by value.
-    def update(key, batches, state):
-        import pandas as pd
-
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        top = pdf.sort_values(["ts_us", "partition", "offset"]).iloc[-1]
-        candidate = (int(top["ts_us"]), int(top["partition"]), int(top["offset"]))
-        if state.exists and tuple(state.get) >= candidate:
-            return
-        state.update(candidate)
-        yield pd.DataFrame(
-            {
-                "path": [key[0]],
-                "document": [top["document"]],
-                "partition": [candidate[1]],
-                "offset": [candidate[2]],
-                "ts_us": [candidate[0]],
-            }
-        ).astype({"partition": "int32", "offset": "int64", "ts_us": "int64"})
-
-    return update
-
 
 def winner_updates(classified: DataFrame) -> DataFrame:
-    """Streaming (path, document, partition, offset, ts_us) rows, one per path whose winner changed."""
+    """Per path, the best accepted message so far: (path, document, partition, offset, ts_us)."""
     msgs = signups.accepted(classified).select(
         "path",
-        F.to_json(F.col("personal_info")).alias("document"),
-        "partition",
-        "offset",
-        F.unix_micros("timestamp").alias("ts_us"),
-    )
-    return msgs.groupBy("path").applyInPandasWithState(
-        _best_per_path(),
-        outputStructType=WINNER_SCHEMA,
-        stateStructType=WINNER_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        F.struct(
+            F.to_json(F.col("personal_info")).alias("document"),
+            F.col("partition"),
+            F.col("offset"),
+            F.unix_micros("timestamp").alias("ts_us"),
+        ).alias("m"),
+        F.struct(F.unix_micros("timestamp").alias("ts_us"), "partition", "offset").alias("order"),
     )
+    best = msgs.groupBy("path").agg(F.max_by("m", "order").alias("m"))
+    return best.select("path", "m.document", "m.partition", "m.offset", "m.ts_us")
 
 
 def winner_writer(out_root: str, ledger: str):
@@ -91,7 +58,8 @@ def start_routing(
 ) -> list[StreamingQuery]:
     """Start (or resume, with the same ``work`` folder) routing and quarantine of a topic stream."""
     classified = signups.classify_signups(messages, suffix_length=suffix_length)
-    route = winner_updates(classified).writeStream.foreachBatch(winner_writer(out_root, f"{work}/winners"))
+    route = winner_updates(classified).writeStream.outputMode("update")
+    route = route.foreachBatch(winner_writer(out_root, f"{work}/winners"))
     route = route.option("checkpointLocation", f"{work}/checkpoint-route")
     rejects = (
         signups.rejected(classified)
