@@ -105,16 +105,16 @@ def fanout_into(
     The ledger is read from the targets themselves, plus ``prior_ledger`` when
     given.  Each table skips the files it already holds, so a restart after a
     partial load fills only the missing tables and a second run loads nothing.
-    Files are parsed once for all tables; the parsed sections, the quarantine
-    of rejected sections (with reasons) and the outcome report are stored in
-    the run folder.  Returns (input_file_name, table_name, outcome, reason)
+    Files are parsed once for all tables; the parsed sections and the outcome
+    report, which is also the quarantine of rejected sections with their
+    reasons, are stored in the run folder.  Returns (input_file_name, table_name, outcome, reason)
     with outcome 'already', 'loaded' or 'rejected'.
     """
     tables = list(targets)
     ledger = incremental.table_ledger(spark, targets)
     if prior_ledger is not None:
         ledger = ledger.unionByName(prior_ledger.select("table_name", "input_file_name"))
-    files = json_files(listing)
+    files = spread(json_files(listing))
     status = incremental.load_status(files.select("path"), ledger, tables)
     work = run_dir(spark, "fanout")
     status.write.parquet(f"{work}/status")
@@ -132,7 +132,6 @@ def fanout_into(
         wanted = checked.where((F.col("table_name") == table) & F.col("reason").isNull()).select("path")
         rows = resumes.section_rows(parsed.join(wanted, "path", "left_semi"), table)
         append_by_name(rows, name)
-    checked.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
 
     done = status.where(F.col("loaded")).select(
         "input_file_name", "table_name", F.lit("already").alias("outcome"), F.lit(None).cast("string").alias("reason")

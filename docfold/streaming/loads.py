@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import loads
 from docfold.operators.filters import keep_where
+from docfold.operators.parallel import spread
 from docfold.sinks.tables import append_by_name
 from docfold.sources.files import json_files, json_lines
 
@@ -45,7 +46,7 @@ def signup_lines_writer(target: str, out_dir: str):
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.catalog.refreshTable(target)
-        new = loads.new_files_only(batch, spark.table(target))
+        new = loads.new_files_only(spread(batch), spark.table(target))
         rows = loads.complete_line_rows(json_lines(new))
         staged = f"{out_dir}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(staged)
