@@ -38,12 +38,17 @@ def loaded_files(target: DataFrame) -> DataFrame:
 def new_files_only(listing: DataFrame, target: DataFrame) -> DataFrame:
     """Listed JSON files whose path is not yet in the target's ledger.
 
-    A ``left_anti`` join on the exact path string; null ledger entries never
-    match.  When the ledger is small, adaptive execution broadcasts it after
-    measuring it, otherwise both sides are shuffled on the path.
+    Exact path strings are compared; null ledger entries never match.  The
+    anti-join runs on paths alone (file contents are not read for it), and
+    the listing is then narrowed to the new paths with a semi-join.  In the
+    usual incremental case (a large ledger, few new files) adaptive execution
+    broadcasts that small set of new paths after measuring it, so file
+    contents are scanned but never shuffled.
     """
+    files = json_files(listing)
     ledger = loaded_files(target).withColumnRenamed("input_file_name", "path")
-    return json_files(listing).join(ledger, "path", "left_anti")
+    new_paths = files.select("path").join(ledger, "path", "left_anti")
+    return files.join(new_paths, "path", "left_semi")
 
 
 def parse_documents(listing: DataFrame) -> DataFrame:
