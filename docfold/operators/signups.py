@@ -20,7 +20,7 @@ vanishes silently.  The checks run in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.json import decode_utf8, is_strict_json, json_kind, root_kind, scalar_text, variant_at
@@ -118,8 +118,7 @@ def extract_personal_info(messages: DataFrame) -> DataFrame:
     return df.withColumn("personal_info", F.to_json(F.col("pi")))
 
 
-
-def signup_columns(container) -> list:
+def signup_columns(container: Column) -> list[Column]:
     """The six sign-up columns read from a VARIANT object by exact key.
 
     Absent keys and JSON null give null; strings are kept exactly; numbers and
