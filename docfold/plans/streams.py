@@ -65,31 +65,50 @@ def backfill_then_stream(
     return spark.table(target)
 
 
-# Two-table variant of the résumé fan-out: table name -> section rule.
-TWO_TABLES = {"per": "personal", "loc": "location"}
-
-
-def fanout_personal_location(spark: SparkSession, listing: DataFrame, targets: dict[str, str], work: str) -> DataFrame:
-    """Stream résumé files into the personal (per) and location (loc) tables.
+def stream_fanout(
+    spark: SparkSession,
+    listing: DataFrame,
+    targets: dict[str, str],
+    work: str,
+    *,
+    prior_ledger: DataFrame | None = None,
+) -> DataFrame:
+    """Stream résumé files into the given section tables with one query.
 
-    ``targets`` maps 'per' and 'loc' to catalog tables.  One query handles both
-    tables, and each micro-batch checks each table's own ledger, so a file
-    reaches each table at most once however many batches see it.  Returns
-    (input_file_name, table_name, outcome) for every file and table.
+    ``targets`` maps section table names (personal, location, ...) to catalog
+    tables.  Each micro-batch runs the batch fan-out, which checks every
+    table's own ledger (plus ``prior_ledger``), so a file reaches each table
+    at most once however many batches see it.  Returns (input_file_name,
+    table_name, outcome, reason) for every file and table the stream judged.
     """
-    by_rule = {TWO_TABLES[name]: table for name, table in targets.items()}
     out = f"{work}/out"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        for table in by_rule.values():
+        for table in targets.values():
             batch.sparkSession.catalog.refreshTable(table)
-        outcomes = fanout_into(batch.sparkSession, batch, by_rule)
+        outcomes = fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger)
         fresh = outcomes.where(F.col("outcome") != "already")
         fresh.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = listing.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
-    rows = stream_loads.read_folder(spark, out, "input_file_name string, table_name string, outcome string")
+    schema = "input_file_name string, table_name string, outcome string, reason string"
+    return stream_loads.read_folder(spark, out, schema).select("input_file_name", "table_name", "outcome", "reason")
+
+
+# Two-table variant of the résumé fan-out: table name -> section rule.
+TWO_TABLES = {"per": "personal", "loc": "location"}
+
+
+def fanout_personal_location(spark: SparkSession, listing: DataFrame, targets: dict[str, str], work: str) -> DataFrame:
+    """Stream résumé files into the personal (per) and location (loc) tables.
+
+    ``targets`` maps 'per' and 'loc' to catalog tables.  One query handles both
+    tables, and each micro-batch checks each table's own ledger.  Returns
+    (input_file_name, table_name, outcome) for every file and table.
+    """
+    by_rule = {TWO_TABLES[name]: table for name, table in targets.items()}
+    rows = stream_fanout(spark, listing, by_rule, work)
     rename = F.when(F.col("table_name") == "personal", "per").when(F.col("table_name") == "location", "loc")
     return rows.select("input_file_name", rename.alias("table_name"), "outcome")
 
