@@ -164,15 +164,16 @@ def resume_section_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) stating the same result over the stored tables.
 LOAD_STATUS_SQL = """
-WITH files AS (
-  SELECT path FROM resume_files WHERE suffix(regexp_extract(path, '[^/]*$'), '.json')
-), names(table_name) AS (
-  VALUES ('personal'), ('location'), ('education'), ('skills'), ('works'), ('certificates'), ('projects')
+WITH pairs AS (
+  SELECT path AS input_file_name,
+         UNNEST(['personal', 'location', 'education', 'skills', 'works', 'certificates', 'projects']) AS table_name
+  FROM resume_files
+  WHERE suffix(regexp_extract(path, '[^/]*$'), '.json')
 )
-SELECT f.path AS input_file_name, n.table_name,
+SELECT p.input_file_name, p.table_name,
        EXISTS (SELECT 1 FROM fanout_lineage AS l
-               WHERE l.table_name = n.table_name AND l.input_file_name = f.path) AS loaded
-FROM files AS f CROSS JOIN names AS n
+               WHERE l.table_name = p.table_name AND l.input_file_name = p.input_file_name) AS loaded
+FROM pairs AS p
 """
 
 
