@@ -30,3 +30,19 @@ def test_streamed_folder_reads_every_depth(spark):
     got = sorted((r.Name, r.input_file_name.rsplit("/", 1)[-1]) for r in rows)
     assert got == [("Ann Lee", "a.json"), ("Bo", "a.json"), ("Bo", "deep.json")]
     assert all(r.input_file_name.startswith("file:") for r in rows)
+
+
+def test_batch_listing_of_a_live_folder(spark):
+    from docfold.sources.files import json_files, read_json_documents
+
+    root = local_path(run_dir(spark, "live-batch"))
+    write(root, "a.json", "{}")
+    write(root, "d/e/b.json", "[1]")
+    write(root, "d/c.JSON", "{}")
+    write(root, "d/_hidden.json", "{}")
+    listing = binary_listing(spark, root)
+    names = sorted(r.path.rsplit("/", 1)[-1] for r in json_files(listing).collect())
+    # Spark's file sources leave out names starting with '_' or '.'.
+    assert names == ["a.json", "b.json"]
+    texts = sorted(r.text for r in read_json_documents(listing).collect())
+    assert texts == ["[1]", "{}"]
