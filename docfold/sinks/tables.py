@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+    """Column list for CREATE TABLE; nested field names keep their case."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def ensure_table(
@@ -39,8 +41,6 @@ def append_by_name(rows: DataFrame, name: str) -> None:
     spark = rows.sparkSession
     target = spark.table(name).schema
     by_lower = {c.lower(): c for c in rows.columns}
-    from pyspark.sql import functions as F
-
     cols = []
     for field in target.fields:
         source = by_lower.get(field.name.lower())

@@ -139,3 +139,11 @@ def test_quarantine_summary_counts(spark, tables):
             if reason:
                 want[("usernew", reason)] = want.get(("usernew", reason), 0) + 1
     assert rows == want
+
+
+def test_created_tables_keep_exact_schemas(spark):
+    from docfold.schemas import RESUME_TABLE_SCHEMAS
+
+    targets = resumes.create_resume_tables(spark)
+    for table, name in targets.items():
+        assert spark.table(name).schema.simpleString() == RESUME_TABLE_SCHEMAS[table].simpleString()
