@@ -11,9 +11,11 @@ Two modes:
 * replace (default): write to a hidden temporary name, then rename over the
   target, so readers never see a half-written file and a retried task simply
   writes the same bytes again;
-* create-only: an existing file is never touched; its row is reported as
-  ``exists``.  On a local or mounted file system the create is atomic
-  (``O_EXCL``).
+* create-only: an existing file is never touched.  Its row is reported as
+  ``exists`` unless the file already holds exactly the bytes to be written,
+  which is what a retried task finds after its first attempt was lost; that
+  counts as ``written``, so retries never invent conflicts.  On a local or
+  mounted file system the create is atomic (``O_EXCL``).
 
 The per-file outcome is stored as a small Parquet table under the run folder
 and returned, so callers can inspect it without writing anything twice.
@@ -62,7 +64,10 @@ def _local_writer(base: str, create_only: bool):
                         try:
                             fd = os.open(target, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
                         except FileExistsError:
-                            status.append("exists")
+                            # Same bytes: this task's own earlier attempt wrote it.
+                            with open(target, "rb") as existing:
+                                same = existing.read() == data
+                            status.append("written" if same else "exists")
                             continue
                         with os.fdopen(fd, "wb") as out:
                             out.write(data)
@@ -113,7 +118,9 @@ def _remote_writer(root_uri: str, create_only: bool):
                         fs.create_dir(parent, recursive=True)
                         made.add(parent)
                     if create_only and fs.get_file_info(target).type != pafs.FileType.NotFound:
-                        status.append("exists")
+                        with fs.open_input_stream(target) as existing:
+                            same = existing.read() == data
+                        status.append("written" if same else "exists")
                         continue
                     tmp = f"{parent}/.{uuid.uuid4().hex}.tmp"
                     with fs.open_output_stream(tmp) as out:

@@ -47,6 +47,9 @@ def test_file_writer_replace_and_create_only(spark):
     second = spark.createDataFrame([("/a/1.json", "uno"), ("/c/3.json", "tres")], "path string, content string")
     st = {r.path: r.status for r in write_keyed_files(second, root, create_only=True).collect()}
     assert st == {"/a/1.json": "exists", "/c/3.json": "written"}
+    # A retried create-only write of the same bytes is not a conflict.
+    st = {r.path: r.status for r in write_keyed_files(second, root, create_only=True).collect()}
+    assert st == {"/a/1.json": "exists", "/c/3.json": "written"}
     base = local_path(root)
     assert open(os.path.join(base, "a/1.json")).read() == "one"
     write_keyed_files(second, root)
