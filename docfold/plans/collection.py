@@ -119,10 +119,6 @@ def collection_to_signup_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Reference SQL (DuckDB dialect) stating the same results over the stored table.
-SCAN_PROFILE_COLLECTION_SQL = """
-SELECT _id, personal_info, address FROM profile_docs
-"""
-
 SELECT_NESTED_FIELDS_SQL = """
 SELECT _id, personal_info.Name AS Name, personal_info.Age AS Age, personal_info.Gender AS Gender, address
 FROM profile_docs
