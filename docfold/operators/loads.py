@@ -85,14 +85,19 @@ def has_nested_field(doc: Column) -> Column:
     return out
 
 
-def load_outcomes(files: DataFrame) -> DataFrame:
-    """Per file: the six fields and ``reason`` (null when the file loads)."""
+def load_outcomes(files: DataFrame, *, keep_incomplete: bool = False) -> DataFrame:
+    """Per file: the six fields and ``reason`` (null when the file loads).
+
+    By default a file with an absent or null field is rejected as
+    ``incomplete``; ``keep_incomplete=True`` loads it with nulls instead.
+    """
     df = parse_documents(files)
     df = df.select("path", "is_json", "is_object", "doc", *flat_fields(F.col("doc")),
                    has_nested_field(F.col("doc")).alias("nested"))
     incomplete = F.lit(False)
-    for f in SIGNUP_FIELDS:
-        incomplete = incomplete | F.col(f).isNull()
+    if not keep_incomplete:
+        for f in SIGNUP_FIELDS:
+            incomplete = incomplete | F.col(f).isNull()
     reason = (
         F.when(~F.col("is_json"), F.lit("unreadable"))
         .when(~F.col("is_object"), F.lit("not_object"))

@@ -92,18 +92,21 @@ def new_files_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.new_files_only(signup_listing(spark, tables_dir), usernew(spark, tables_dir)).select("path")
 
 
-def load_signup_files_into(spark: SparkSession, listing: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+def load_signup_files_into(
+    spark: SparkSession, listing: DataFrame, target: str, *, keep_incomplete: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Load new sign-up files of ``listing`` into catalog table ``target``.
 
     Creates nothing but the rows: call ``ensure_table`` first.  The outcome of
     every new file is stored once in the run folder (this also quarantines the
     rejected files with their reason); the loadable rows are then appended by
     column name.  Returns (appended rows, rejected files).  Running it again
-    over the same folder appends nothing.
+    over the same folder appends nothing.  ``keep_incomplete`` loads files
+    with absent or null fields instead of rejecting them.
     """
     new = loads.new_files_only(listing, spark.table(target))
     outcome_dir = run_dir(spark, "signup-load")
-    loads.load_outcomes(new).write.parquet(outcome_dir)
+    loads.load_outcomes(new, keep_incomplete=keep_incomplete).write.parquet(outcome_dir)
     outcomes = spark.read.parquet(outcome_dir)
     rows = loads.signup_rows(outcomes)
     append_by_name(rows, target)

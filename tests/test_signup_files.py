@@ -141,3 +141,21 @@ def test_publish_round_trip(spark, tables):
     for r in signup_files.publish_documents_to_topic(spark, tables).collect():
         assert set(json.loads(r.value)) == set(COLS)
     assert got == Counter(tuple(r[c] for c in COLS) for r in brute.table(tables, "usernew"))
+
+
+def test_keep_incomplete_loads_rows_with_nulls(spark, tables):
+    loaded = brute.loaded_paths(tables)
+    want = Counter()
+    for r in brute.json_listing(tables, "signup_files"):
+        if r["path"] in loaded:
+            continue
+        reason, _ = brute.file_outcome(r["content"])
+        if reason in (None, "incomplete"):
+            ok, doc = brute.strict(brute.decode(r["content"]))
+            want[tuple(brute.as_text(doc.get(f)) for f in brute.FIELDS) + (r["path"],)] += 1
+    target = signup_files.signup_table_copy(spark, tables)
+    rows, rejects = signup_files.load_signup_files_into(
+        spark, signup_files.signup_listing(spark, tables), target, keep_incomplete=True
+    )
+    assert rows_of(rows) == want
+    assert "incomplete" not in {r.reason for r in rejects.collect()}
