@@ -128,12 +128,12 @@ def tech_skill_entries(text: Column, techskills: Column) -> Column:
     return F.transform(F.transform(tech, entry), finish)
 
 
-def _stage_sections(df: DataFrame, tables: list[str]) -> DataFrame:
+def _stage_sections(df: DataFrame, tables: list[str], carry: list[str]) -> DataFrame:
     """Section values, their kinds and per-field / per-element details as columns."""
     doc = F.col("doc")
     sections = {t: OBJECT_SECTIONS[t][0] if t in OBJECT_SECTIONS else ARRAY_SECTIONS[t][0] if t in ARRAY_SECTIONS else "skills" for t in tables}
-    df = df.select("path", "text", "is_object", *[variant_at(doc, sections[t]).alias(f"s_{t}") for t in tables])
-    cols = [F.col("path"), F.col("is_object")]
+    df = df.select("path", *carry, "text", "is_object", *[variant_at(doc, sections[t]).alias(f"s_{t}") for t in tables])
+    cols = [F.col("path"), *[F.col(c) for c in carry], F.col("is_object")]
     for t in tables:
         sec = F.col(f"s_{t}")
         cols.append(json_kind(sec).alias(f"k_{t}"))
@@ -217,17 +217,18 @@ def _skills_outcome(readable: Column) -> Column:
     return F.struct(reason.alias("reason"), soft_out.alias("Softskills"), tech_out.alias("Techskills"))
 
 
-def parse_resumes(files: DataFrame, tables: list[str] | None = None) -> DataFrame:
+def parse_resumes(files: DataFrame, tables: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """One row per file: ``path``, then per table a struct ``<table>`` holding
     ``reason`` (null when the section loads) and the table's columns.
 
     Each file's content is decoded and parsed once for all tables.  The work
     runs in stages (section values, then their kinds and element details,
     then reasons) so that every value is typed once and each generated
-    expression stays small.
+    expression stays small.  Columns named in ``carry`` are passed through.
     """
     tables = tables or TABLE_NAMES
-    staged = _stage_sections(parse_documents(files), tables)
+    carry = carry or []
+    staged = _stage_sections(parse_documents(files), tables, carry)
     readable = F.col("is_object")
     outs = []
     for t in tables:
@@ -237,7 +238,7 @@ def parse_resumes(files: DataFrame, tables: list[str] | None = None) -> DataFram
             outs.append(_array_outcome(t, readable).alias(t))
         else:
             outs.append(_skills_outcome(readable).alias(t))
-    return staged.select("path", *outs)
+    return staged.select("path", *carry, *outs)
 
 
 def section_rows(parsed: DataFrame, table: str) -> DataFrame:
@@ -247,11 +248,11 @@ def section_rows(parsed: DataFrame, table: str) -> DataFrame:
     return ok.select(*[F.col(f"{table}.{n}").alias(n) for n in names], F.col("path").alias("input_file_name"))
 
 
-def section_reasons(parsed: DataFrame, tables: list[str] | None = None) -> DataFrame:
+def section_reasons(parsed: DataFrame, tables: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """(path, table_name, reason) for every file and table; reason null when loadable."""
     tables = tables or TABLE_NAMES
     pairs = F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(f"{t}.reason").alias("reason")) for t in tables])
-    return parsed.select("path", F.inline(pairs))
+    return parsed.select("path", *(carry or []), F.inline(pairs))
 
 
 def first_tech_skill_entries(files: DataFrame) -> DataFrame:

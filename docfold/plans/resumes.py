@@ -105,9 +105,10 @@ def fanout_into(
     The ledger is read from the targets themselves, plus ``prior_ledger`` when
     given.  Each table skips the files it already holds, so a restart after a
     partial load fills only the missing tables and a second run loads nothing.
-    Files are parsed once for all tables; the parsed sections and the outcome
-    report, which is also the quarantine of rejected sections with their
-    reasons, are stored in the run folder.  Returns (input_file_name, table_name, outcome, reason)
+    Files are parsed once for all tables, carrying the list of tables each
+    still needs; the parsed sections and the outcome report, which is also
+    the quarantine of rejected sections with their reasons, are stored in
+    the run folder.  Returns (input_file_name, table_name, outcome, reason)
     with outcome 'already', 'loaded' or 'rejected'.
     """
     tables = list(targets)
@@ -119,20 +120,23 @@ def fanout_into(
     work = run_dir(spark, "fanout")
     status.write.parquet(f"{work}/status")
     status = spark.read.parquet(f"{work}/status")
-    need = status.where(~F.col("loaded")).select(F.col("input_file_name").alias("path"), "table_name")
-
-    todo = files.join(need.select("path").distinct(), "path", "left_semi")
-    resumes.parse_resumes(todo, tables).write.parquet(f"{work}/parsed")
+    # The tables each file still needs (at most seven) travel with the file.
+    needed = (
+        status.where(~F.col("loaded"))
+        .groupBy(F.col("input_file_name").alias("path"))
+        .agg(F.collect_set("table_name").alias("needed"))
+    )
+    todo = files.join(needed, "path")
+    resumes.parse_resumes(todo, tables, carry=["needed"]).write.parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
 
-    checked = need.join(resumes.section_reasons(parsed, tables), ["path", "table_name"], "left")
-    checked.write.parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
     for table, name in targets.items():
-        wanted = checked.where((F.col("table_name") == table) & F.col("reason").isNull()).select("path")
-        rows = resumes.section_rows(parsed.join(wanted, "path", "left_semi"), table)
-        append_by_name(rows, name)
+        wanted = parsed.where(F.array_contains("needed", F.lit(table)))
+        append_by_name(resumes.section_rows(wanted, table), name)
 
+    checked = resumes.section_reasons(parsed, tables, carry=["needed"]).where(
+        F.array_contains("needed", F.col("table_name"))
+    )
     done = status.where(F.col("loaded")).select(
         "input_file_name", "table_name", F.lit("already").alias("outcome"), F.lit(None).cast("string").alias("reason")
     )
