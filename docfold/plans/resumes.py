@@ -98,6 +98,7 @@ def fanout_into(
     targets: dict[str, str],
     *,
     prior_ledger: DataFrame | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Split new résumé files into the target tables; report every (file, table).
 
@@ -109,7 +110,9 @@ def fanout_into(
     still needs; the parsed sections and the outcome report, which is also
     the quarantine of rejected sections with their reasons, are stored in
     the run folder.  Returns (input_file_name, table_name, outcome, reason)
-    with outcome 'already', 'loaded' or 'rejected'.
+    with outcome 'already', 'loaded' or 'rejected'.  The report goes to
+    ``report_dir`` when given (overwriting it, so a re-run batch replaces its
+    own report), else to the run folder.
     """
     tables = list(targets)
     ledger = incremental.table_ledger(spark, targets)
@@ -146,8 +149,9 @@ def fanout_into(
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
         "reason",
     )
-    done.unionByName(fresh).write.parquet(f"{work}/outcomes")
-    return spark.read.parquet(f"{work}/outcomes")
+    report = report_dir or f"{work}/outcomes"
+    done.unionByName(fresh).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
 
 
 def fanout_resume_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,21 +79,21 @@ def stream_fanout(
     tables.  Each micro-batch runs the batch fan-out, which checks every
     table's own ledger (plus ``prior_ledger``), so a file reaches each table
     at most once however many batches see it.  Returns (input_file_name,
-    table_name, outcome, reason) for every file and table the stream judged.
+    table_name, outcome, reason) for every file and table a batch loaded or
+    rejected; pairs a batch found already loaded are left out.
     """
     out = f"{work}/out"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         for table in targets.values():
             batch.sparkSession.catalog.refreshTable(table)
-        outcomes = fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger)
-        fresh = outcomes.where(F.col("outcome") != "already")
-        fresh.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger, report_dir=f"{out}/batch_id={batch_id}")
 
     query = listing.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
     schema = "input_file_name string, table_name string, outcome string, reason string"
-    return stream_loads.read_folder(spark, out, schema).select("input_file_name", "table_name", "outcome", "reason")
+    rows = stream_loads.read_folder(spark, out, schema).where(F.col("outcome") != "already")
+    return rows.select("input_file_name", "table_name", "outcome", "reason")
 
 
 # Two-table variant of the résumé fan-out: table name -> section rule.
