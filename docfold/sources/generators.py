@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.draws import seeded_draw, synthetic_email
+from docfold.functions.time import format_dates
 
 # Syllables that invented first and last names are built from.
 NAME_SYLLABLES = ["ka", "lo", "mi", "ren", "tor", "vel", "sa", "dru", "fen", "gal", "hol", "is", "jul", "mar", "ny", "or"]
@@ -55,7 +56,7 @@ def generate_signups(
         seeded_draw(i, seed, "DOB", 1950, 2019).cast("string").alias("DOB"),
         synthetic_email(_name(i, seed, "Email"), domain).alias("Email"),
         phone.alias("Phone"),
-        F.date_format(signup, "yyyy-MM-dd HH:mm:ss").alias("signup_at"),
+        format_dates(signup)["ts_text"].alias("signup_at"),
     )
     return ids.select(i.alias("id"), info.alias("personal_info"))
 

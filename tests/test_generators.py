@@ -30,3 +30,17 @@ def test_profiles_have_full_birth_dates(spark):
         assert 18 <= int(p.Age) <= 100
         assert 6000000000 <= int(p.Phone) <= 9999999999
         assert born < dt.date(2026, 12, 1)
+
+
+def test_signup_times_do_not_depend_on_session_time_zone(spark):
+    ids = spark.range(50)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [r.personal_info.signup_at for r in generate_signups(ids, 1, dt.date(2026, 10, 1)).orderBy("id").collect()]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = [r.personal_info.signup_at for r in generate_signups(ids, 1, dt.date(2026, 10, 1)).orderBy("id").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
+    assert all(t.startswith("2026-10-") for t in utc)

@@ -144,3 +144,15 @@ def test_router_quarantines_every_reject(spark, tables):
         if reason:
             want[(m["partition"], m["offset"])] = reason
     assert got == want
+
+
+def test_format_dates_do_not_depend_on_session_time_zone(spark, sf_tiny):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in signup_topic.format_dates(spark, sf_tiny).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = sorted(tuple(r) for r in signup_topic.format_dates(spark, sf_tiny).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
