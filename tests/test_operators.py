@@ -54,6 +54,7 @@ def test_file_writer_replace_and_create_only(spark):
     assert open(os.path.join(base, "a/1.json")).read() == "one"
     write_keyed_files(second, root)
     assert open(os.path.join(base, "a/1.json")).read() == "uno"
+    # Escaping and over-long paths, made up for the test.
     bad = spark.createDataFrame([("../x.json", "x"), ("/a/../../x.json", "x"), ("/" + "n" * 300 + "/x.json", "x")],
                                 "path string, content string")
     st = {r.path: r.status for r in write_keyed_files(bad, root).collect()}
