@@ -71,7 +71,9 @@ def running_sum(
     """Add ``out_col``: the sum of ``value_col`` over rows with the same ``by``
     values and ``order_col`` not greater than this row's (``order_col`` unique).
 
-    Pass ``materialize=False`` when ``df`` is already cached or cheap to recompute.
+    Buckets are equal-width ranges of ``order_col``, which suits dense stream
+    positions.  Pass ``materialize=False`` when ``df`` is already cached or
+    cheap to recompute.
     """
     by = by or []
     if materialize:

@@ -61,3 +61,17 @@ def test_file_writer_replace_and_create_only(spark):
     assert st["../x.json"] == "refused" and st["/a/../../x.json"] == "refused"
     assert st["/" + "n" * 300 + "/x.json"].startswith("failed")
     assert not os.path.exists(os.path.join(os.path.dirname(base), "x.json"))
+
+
+def test_running_sum_with_clustered_order_values(spark):
+    # Most tuples crowd into a narrow seq range; the rest are spread thinly.
+    seqs = list(range(0, 3000)) + list(range(10**9, 10**12, 10**9))
+    rows = [(s, "dog" if i % 2 else "cat", 10 if i % 2 else 1) for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, "seq long, word string, weight long")
+    totals, want = {}, {}
+    for s, w, x in rows:
+        totals[w] = totals.get(w, 0) + x
+        want[s] = totals[w]
+    for materialize in (True, False):
+        out = running_sum(df, "seq", "weight", ["word"], rows_per_bucket=100, materialize=materialize)
+        assert {r.seq: r.running for r in out.collect()} == want
