@@ -11,7 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, near_dedup, packing, piece_codec
+from . import chat_format, exact_dedup, near_dedup, packing, piece_codec, url_filter
+
+#: Host, start of the path and verdict; the longest fitting rule decides.
+URL_RULES = [
+    ("net", "", "block"),
+    ("example.net", "en/", "allow"),
+    ("example.com", "de/", "block"),
+    ("org", "fr/", "allow"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +37,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and report what can be read back from the formatted texts."""
+    rows = chat_format.format_conversations(turns).select(
+        "conv_id", chat_format.formatted(F.col("segments")).alias("text"), chat_format.learned(F.col("segments")).alias("learned"))
+    said = chat_format.read_turns(F.col("text"))
+    whole = F.array_join(F.transform("said", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return rows.withColumn("said", said).select(
+        "conv_id", F.size("said").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by ``URL_RULES`` and its aliases."""
+    return url_filter.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, the one with the largest id."""
     return exact_dedup.mark_copies(table(spark, folder, "documents"), keep="largest")
