@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, exact_dedup, near_dedup, packing, piece_codec, url_filter
+from . import chat_format, exact_dedup, html_extract, near_dedup, packing, piece_codec, toxicity, url_filter
 
 #: Host, start of the path and verdict; the longest fitting rule decides.
 URL_RULES = [
@@ -71,3 +71,22 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = html_extract.extract_text(table(spark, folder, "pages"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def held_out(doc_id: Column, parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % parts == part
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen a third of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~held_out(F.col("doc_id"), 3, 1)))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id"), 3, 1), F.lit(False)).alias("held_out"), "score", "predicted")
