@@ -19,7 +19,7 @@ def fold_ascii_case(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
+def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """Say for every row of ``docs`` which row of its group of equal texts stays.
 
     Texts are equal when identical after lower-casing A-Z; a null text counts
@@ -45,7 +45,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("sha").alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """The rows of ``docs`` that stay, one of each group of equal texts, with all their columns.
 
     The rules are those of ``mark_copies``; of rows that repeat both an id and

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, exact_dedup, html_extract, near_dedup, packing, piece_codec, toxicity, url_filter
+from . import chat_format, exact_dedup, html_extract, lattice_lm, near_dedup, packing, piece_codec, toxicity, url_filter
 
 #: Host, start of the path and verdict; the longest fitting rule decides.
 URL_RULES = [
@@ -84,9 +84,20 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % parts == part
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """A model of the tables' labels that has not seen a third of them."""
+    labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 3, 1))
+    return toxicity.train(table(spark, folder, "documents"), labels)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, by a model that has not seen a third of the labels."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    model = toxicity.train(docs, labels.where(~held_out(F.col("doc_id"), 3, 1)))
-    scored = toxicity.score_toxicity(docs, model)
+    scored = toxicity.score_toxicity(table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id"), 3, 1), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is, by a model that has not seen a seventh of them."""
+    held = held_out(F.col("doc_id"), 7, 2)
+    scored = lattice_lm.score_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), ~held)
+    return scored.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), *scored.columns[1:])

@@ -166,3 +166,17 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
     id_type = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"`{id_col}` {id_type}, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``threshold``; nothing is shuffled."""
+    shared, column = docs.sparkSession.sparkContext.broadcast((model.rows, model.intercept)), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = Model(*shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                yield part.filter(pa.array(fitted.score(part.column(column)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
