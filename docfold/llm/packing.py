@@ -17,14 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Token ids are stored as unsigned little-endian 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-#: Chunks whose ids are remembered between documents of one task.
-REMEMBERED = 400_000
+#: Documents tokenised together; their distinct words are encoded once.
+TOGETHER = 3000
 
 
 class OpenWindows:
@@ -82,32 +83,65 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return window, offset
 
 
-class ChunkIds(dict):
-    """Token ids of text chunks between spaces, as bytes.
+class WordTokens:
+    """Token ids of whole texts, with each distinct word of a batch encoded once.
 
-    The tokenizer drops white space and never joins text across it, so a
-    text's ids are those of its chunks in order, and a repeated chunk is
-    encoded once.  The tokenizer lower-cases, so A-Z are folded beforehand.
+    The tokenizer lower-cases, drops white space and never joins text across
+    it, so a text's ids are those of its words in order.
     """
 
     def __init__(self, tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        chunked = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = set().union(*chunked).difference(self)
-        # A full stop or comma after a letter is always a token of its own.
-        ended = {c for c in new if len(c) > 1 and c[-1] in b".," and 97 <= c[-2] <= 122}
-        plain = list((new - ended).union({c[:-1] for c in ended}, (b".", b",")).difference(self))
-        found = self.tokenizer.encode_batch_fast([c.decode() for c in plain], add_special_tokens=False)
-        for chunk, code in zip(plain, found):
-            self[chunk] = np.array(code.ids, ID_TYPE).tobytes()
-        for chunk in ended:
-            self[chunk] = self[chunk[:-1]] + self[chunk[-1:]]
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in chunked]
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of ``words`` in one array, and where each word's ids start in it and how many there are."""
+        first, length = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        parts, texts, total = [np.empty(0, ID_TYPE)], words.to_pylist(), 0
+
+        def ids_of(texts: list[str]) -> list[np.ndarray]:
+            return [np.array(code.ids, ID_TYPE) for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def put(index: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+            nonlocal total
+            length[index], first[index] = sizes, total + np.cumsum(sizes) - sizes
+            parts.append(ids)
+            total += len(ids)
+
+        # A word of letters alone ends with its only word-final token, so many can be encoded as one text.
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = np.flatnonzero(letters)
+        for at in range(0, len(plain), 20_000):
+            index = plain[at:at + 20_000]
+            some = [texts[i] for i in index.tolist()]
+            ids = np.concatenate(ids_of([" ".join(some[k:k + 200]) for k in range(0, len(some), 200)]))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(index):
+                put(index, ids, np.diff(ends, prepend=0))
+            else:  # lower-casing made a letter into several characters
+                letters[index] = False
+        other = np.flatnonzero(~letters)
+        if len(other):
+            each = ids_of([texts[i] for i in other.tolist()])
+            put(other, np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each)))
+        return np.concatenate(parts), first, length
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of ``texts``."""
+        # A full stop or comma between a letter and a space is a token of its own.
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(apart)
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)).tolist()
+        coded = words.flatten().dictionary_encode()
+        del apart, words
+        source, first, length = self.encode_words(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        for a, b in zip([0, *ends], ends):
+            code = codes[a:b]
+            size = length[code]
+            yield source[np.arange(size.sum()) + np.repeat(first[code] - np.cumsum(size) + size, size)]
 
 
 def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -133,7 +167,7 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
         from pyspark import TaskContext
         from tokenizers import Tokenizer
 
-        encoder = ChunkIds(Tokenizer.from_str(shared.value))
+        encoder = WordTokens(Tokenizer.from_str(shared.value))
         first_window = TaskContext.get().partitionId() << 33
         keys, rest, rest_ids = [], [], []
         row = full = 0
@@ -145,12 +179,12 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
 
         names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
-            key, texts = batch.column(0), batch.column(1).to_pylist()
+            key, texts = batch.column(0), batch.column(1).fill_null("")
             keys.append(key)
-            for at in range(0, len(texts), 500):
+            for at in range(0, len(texts), TOGETHER):
                 cut: list[tuple] = []
-                for i, ids in enumerate(encoder.encode([t or b"" for t in texts[at:at + 500]]), at):
-                    ids += end
+                for i, ids in enumerate(encoder.encode(texts.slice(at, TOGETHER)), at):
+                    ids = ids.tobytes() + end
                     tokens = len(ids) // width
                     start = 0
                     while tokens - start >= window:
@@ -160,6 +194,7 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
                     if start < tokens:
                         rest.append((row + i, start, tokens - start, tokens))
                         rest_ids.append(ids[start * width:])
+                pa.default_memory_pool().release_unused()
                 if cut:
                     rows, start, ids, tokens, sequence = zip(*cut)
                     yield table(key.take(pa.array(rows)), start, [window] * len(cut), ids, tokens, sequence, [0] * len(cut))
@@ -180,4 +215,4 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
         T.StructField("ids", T.BinaryType()),
         *(T.StructField(name, T.LongType()) for name in ("doc_tokens", "sequence_id", "offset")),
     ])
-    return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
