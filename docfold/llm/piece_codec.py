@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 #: Words whose ids are remembered between documents of one task.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NO_PAIR = np.int32(2**31 - 1)
 
 
