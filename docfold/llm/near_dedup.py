@@ -33,8 +33,9 @@ from .scratch import Scratch
 TREES, DEPTH = 16, 8
 #: Hashes that neighbours must share at least; 0.8 ** 3 of the orders show a pair at similarity 0.8.
 LEAST_DEPTH = 3
-#: Neighbours of other components looked at on each side.
-REACH = 3
+#: How far apart in a tree's order two sets may lie to be compared: in the first search, and in later
+#: ones, where only sets of different components are left to compare.
+FIRST_REACH, REACH = 2, 16
 #: Labels in one sorted partition, at least; partitions do not compare across their borders.
 PARTITION_LABELS = 50_000
 REMEMBERED = 300_000
@@ -98,7 +99,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         run, f"id {id_type}, n_shingles bigint, set_key binary, labels binary")
 
 
-def neighbours(classes: DataFrame) -> DataFrame:
+def neighbours(classes: DataFrame, reach: int) -> DataFrame:
     """Pairs of ``classes`` (id, labels, root) of different components that lie close in some tree.
 
     Returns ``a``, ``b`` and ``shared``, the hashes they share summed over the trees.
@@ -119,19 +120,12 @@ def neighbours(classes: DataFrame) -> DataFrame:
         ids, roots = table["id"].combine_chunks(), table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
         label = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint16).reshape(-1, DEPTH)
         label = np.column_stack([table["tree"].to_numpy().astype(np.uint16), label])
-        count = len(roots)
-        here = np.arange(count)
-        border = np.flatnonzero(np.append(True, roots[1:] != roots[:-1]))
-        stretch = np.cumsum(np.append(False, roots[1:] != roots[:-1]))  # rows of one component in a row
-        after, before = np.append(border[1:], count)[stretch], border[stretch] - 1
-        for other in [after + i for i in range(REACH)] + [before - i for i in range(REACH)]:
-            inside = (other >= 0) & (other < count)
-            x, y = here[inside], other[inside]
-            same = np.logical_and.accumulate(label[x] == label[y], axis=1).sum(axis=1) - 1
-            good = (same >= LEAST_DEPTH) & (roots[x] != roots[y])
-            if good.any():
+        for step in range(1, min(reach, len(roots) - 1) + 1):
+            x = np.flatnonzero((roots[step:] != roots[:-step]) & (label[step:, :LEAST_DEPTH + 1] == label[:-step, :LEAST_DEPTH + 1]).all(axis=1))
+            if len(x):
+                same = np.logical_and.accumulate(label[x] == label[x + step], axis=1).sum(axis=1) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(x[good])), ids.take(pa.array(y[good])), pa.array(same[good], pa.int64())], ["x", "y", "same"])
+                    [ids.take(pa.array(x)), ids.take(pa.array(x + step)), pa.array(same, pa.int64())], ["x", "y", "same"])
 
     id_type = classes.schema["id"].dataType.simpleString()
     found = rows.select("tree", "label", "id", "root").mapInArrow(run, f"x {id_type}, y {id_type}, same bigint")
@@ -179,9 +173,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Before the first link every class is its own component.
     roots, texts = classes.select("id", "labels", F.col("id").alias("root")), None
     members = classes.select("id", F.col("id").alias("root")).distinct()
-    tested = None
+    tested, reach = None, FIRST_REACH
     while True:
-        pairs = neighbours(roots)
+        pairs = neighbours(roots, reach)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = scratch.store(pairs)
@@ -212,9 +206,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 members.select(F.col("id").alias("b"), F.col("root").alias("y")), "b").select("x", "y")
             moved = connected_components(edges, scratch).select(F.col("node").alias("root"), F.col("root").alias("to"))
             members = scratch.store(members.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")))
-        if not grown:
+        if not grown and reach == REACH:
             break
-        roots = labels.join(members, "id")
+        roots, reach = labels.join(members, "id"), REACH
     of_set = classes.select("set_key", "id").join(members, "id", "left").groupBy("set_key").agg(
         F.min(F.coalesce("root", "id")).alias("root"))
     # Keys wrapped in a struct make both sides shuffle, so the rows of one set can be split between tasks.
@@ -223,3 +217,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "id")).otherwise(F.col("id"))
     return rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                        component.eqNullSafe(F.col("id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stay: those with the smallest id of their component.
+
+    The rules are those of ``near_duplicates``; rows that repeat an id stay or go together.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle_words, threshold)
+    kept = found.where("kept").select(F.col(id_col).alias("kept_id")).distinct()
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
