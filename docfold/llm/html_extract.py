@@ -139,7 +139,7 @@ def marginals(parent: Sequence[int], own: Sequence[float]) -> list[float]:
     return up
 
 
-def fit(pages: Sequence[str], rounds: int = 150, rate: float = 2.0, decay: float = 1e-3) -> dict[str, float]:
+def fit(pages: Sequence[str], rounds: int = 250, rate: float = 2.0, decay: float = 1e-3) -> dict[str, float]:
     """Feature weights that make the labels of ``pages`` most likely, by gradient ascent on the whole model."""
     trees = [Page(page) for page in pages]
     names = {name: i for i, name in enumerate(sorted({f for t in trees for node in t.features for f in node}))}
@@ -217,11 +217,11 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
     pages = []
     for _ in range(count):
         before, behind = around(), after()
-        body = draw.sample(before, draw.randint(1, 5)) + [article()] + draw.sample(before, draw.randint(0, 2)) + draw.sample(behind, draw.randint(0, 3))
+        body = draw.sample(before, draw.choice([0, 0, 1, 2, 3, 5])) + [article()] + draw.sample(before, draw.randint(0, 2)) + draw.sample(behind, draw.randint(0, 3))
         inside = "".join(body)
         if draw.random() < 0.4:
             inside = f'<div class="{draw.choice(["wrapper", "container", "page", "row", "layout", "site"])}">{inside}</div>'
-        pages.append(f"<html><head></head><body data-label=other>{inside}</body></html>")
+        pages.append(inside if draw.random() < 0.4 else f"<html><head></head><body data-label=other>{inside}</body></html>")
     return pages
 
 
