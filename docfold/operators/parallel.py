@@ -25,13 +25,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if current * 2 <= target:
         return df.repartition(target)
     return df
-
-
-def partition_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Send equal keys to the same task (hash partitioning on ``key``).
-
-    Useful before per-key work that must see all of a key's rows together;
-    aggregations and joins on the key then reuse this partitioning instead of
-    shuffling again.
-    """
-    return df.repartition(partitions, key) if partitions else df.repartition(key)

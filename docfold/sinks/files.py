@@ -15,7 +15,12 @@ Two modes:
   ``exists`` unless the file already holds exactly the bytes to be written,
   which is what a retried task finds after its first attempt was lost; that
   counts as ``written``, so retries never invent conflicts.  On a local or
-  mounted file system the create is atomic (``O_EXCL``).
+  mounted file system the file is filled under a temporary name and then
+  linked into place, so it appears whole or not at all.
+
+An error of the file system fails the task, so Spark tries again and a
+streaming batch is not committed without its files.  Only paths that can never
+be files are set aside: their rows are stored in a table with the reason.
 
 The per-file outcome is stored as a small Parquet table under the run folder
 and returned, so callers can inspect it without writing anything twice.
@@ -23,7 +28,7 @@ and returned, so callers can inspect it without writing anything twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.workspace import local_path, run_dir
@@ -56,31 +61,25 @@ def _local_writer(base: str, create_only: bool):
                 data = content.encode("utf-8") if isinstance(content, str) else (content or b"")
                 target = base + rel
                 parent = os.path.dirname(target)
+                if parent not in made:
+                    os.makedirs(parent, exist_ok=True)
+                    made.add(parent)
+                tmp = os.path.join(parent, f".{uuid.uuid4().hex}.tmp")
+                with open(tmp, "wb") as out:
+                    out.write(data)
+                if not create_only:
+                    os.replace(tmp, target)
+                    status.append("written")
+                    continue
                 try:
-                    if parent not in made:
-                        os.makedirs(parent, exist_ok=True)
-                        made.add(parent)
-                    if create_only:
-                        try:
-                            fd = os.open(target, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
-                        except FileExistsError:
-                            # Same bytes: this task's own earlier attempt wrote it.
-                            with open(target, "rb") as existing:
-                                same = existing.read() == data
-                            status.append("written" if same else "exists")
-                            continue
-                        with os.fdopen(fd, "wb") as out:
-                            out.write(data)
-                    else:
-                        tmp = os.path.join(parent, f".{uuid.uuid4().hex}.tmp")
-                        with open(tmp, "wb") as out:
-                            out.write(data)
-                        os.replace(tmp, target)
+                    os.link(tmp, target)  # the whole file appears at once, or not at all
                     status.append("written")
-                except OSError as err:
-                    # A name the file system cannot hold (too long, invalid
-                    # bytes) fails that file only; it is reported, not fatal.
-                    status.append("failed: " + (os.strerror(err.errno) if err.errno else type(err).__name__))
+                except FileExistsError:
+                    # Same bytes: this task's own earlier attempt wrote it.
+                    with open(target, "rb") as existing:
+                        status.append("written" if existing.read() == data else "exists")
+                finally:
+                    os.remove(tmp)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paths, pa.string()), pa.array(status, pa.string())], names=["path", "status"]
             )
@@ -113,22 +112,19 @@ def _remote_writer(root_uri: str, create_only: bool):
                 data = content.encode("utf-8") if isinstance(content, str) else (content or b"")
                 target = base + rel
                 parent = posixpath.dirname(target)
-                try:
-                    if parent not in made:
-                        fs.create_dir(parent, recursive=True)
-                        made.add(parent)
-                    if create_only and fs.get_file_info(target).type != pafs.FileType.NotFound:
-                        with fs.open_input_stream(target) as existing:
-                            same = existing.read() == data
-                        status.append("written" if same else "exists")
-                        continue
-                    tmp = f"{parent}/.{uuid.uuid4().hex}.tmp"
-                    with fs.open_output_stream(tmp) as out:
-                        out.write(data)
-                    fs.move(tmp, target)
-                    status.append("written")
-                except OSError as err:
-                    status.append("failed: " + str(err)[:200])
+                if parent not in made:
+                    fs.create_dir(parent, recursive=True)
+                    made.add(parent)
+                if create_only and fs.get_file_info(target).type != pafs.FileType.NotFound:
+                    with fs.open_input_stream(target) as existing:
+                        same = existing.read() == data
+                    status.append("written" if same else "exists")
+                    continue
+                tmp = f"{parent}/.{uuid.uuid4().hex}.tmp"
+                with fs.open_output_stream(tmp) as out:
+                    out.write(data)
+                fs.move(tmp, target)
+                status.append("written")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paths, pa.string()), pa.array(status, pa.string())], names=["path", "status"]
             )
@@ -136,6 +132,13 @@ def _remote_writer(root_uri: str, create_only: bool):
     return write
 
 
+def unwritable_reason(path: Column) -> Column:
+    """Why ``path`` can never be a file (null if it can): a part of over 255 bytes, or a zero character."""
+    return F.when(F.contains(path, F.lit("\0")), F.lit("zero character")).when(
+        F.exists(F.split(path, "/"), lambda part: F.octet_length(part) > 255), F.lit("name too long")
+    )
+
+
 def write_keyed_files(
     rows: DataFrame,
     root: str,
@@ -143,16 +146,24 @@ def write_keyed_files(
     path_col: str = "path",
     content_col: str = "content",
     create_only: bool = False,
+    unwritable: str | None = None,
 ) -> DataFrame:
     """Write ``content`` to ``root + path`` for every row; return (path, status).
 
-    ``path`` is relative to ``root`` and starts with '/'.  Runs eagerly.
+    ``path`` is relative to ``root`` and starts with '/'.  Rows whose path can
+    never be a file go to the Parquet table ``unwritable`` (path, content,
+    reason), by default in a folder of this run, and have the status
+    ``refused: <reason>``.  Runs eagerly.
     """
     spark = rows.sparkSession
     local = local_path(root)
     writer = _local_writer(local.rstrip("/"), create_only) if local else _remote_writer(root, create_only)
     pairs = rows.select(F.col(path_col).alias("path"), F.col(content_col).alias("content"))
-    statuses = pairs.mapInArrow(writer, STATUS_SCHEMA)
+    pairs = pairs.withColumn("reason", unwritable_reason(F.col("path")))
+    aside = unwritable or run_dir(spark, "unwritable-files")
+    pairs.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(aside)
+    statuses = pairs.where(F.col("reason").isNull()).select("path", "content").mapInArrow(writer, STATUS_SCHEMA)
+    refused = spark.read.parquet(aside).select("path", F.concat(F.lit("refused: "), "reason").alias("status"))
     out = run_dir(spark, "file-writes")
-    statuses.write.parquet(out)
+    statuses.union(refused).write.parquet(out)
     return spark.read.parquet(out)

@@ -70,7 +70,7 @@ def split_lines(text: Column) -> Column:
         keep,
         lambda s: F.struct(
             (s["pos"] + 1).alias("line_number"),
-            F.regexp_replace(s["piece"], "\r$", "").alias("line"),
+            F.regexp_replace(s["piece"], "\r\\z", "").alias("line"),
         ),
     )
 

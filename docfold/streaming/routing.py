@@ -9,6 +9,7 @@ Two streaming queries share the topic, each with its own checkpoint:
   JVM-side partial aggregate and each micro-batch touches only the paths it
   carries.  The updated winners are recorded in a ledger table and their
   files are written (replacing older ones) in ``foreachBatch``.
+  Documents whose path can never be a file are stored in a table instead.
 * quarantine: rejected messages with their reason, appended to a Parquet
   folder by the exactly-once file sink.
 
@@ -43,12 +44,14 @@ def winner_updates(classified: DataFrame) -> DataFrame:
     return best.select("path", "m.document", "m.partition", "m.offset", "m.ts_us")
 
 
-def winner_writer(out_root: str, ledger: str):
+def winner_writer(out_root: str, ledger: str, unwritable: str):
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = f"{ledger}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(staged)
-        write_keyed_files(spark.read.parquet(staged), out_root, content_col="document")
+        write_keyed_files(
+            spark.read.parquet(staged), out_root, content_col="document", unwritable=f"{unwritable}/batch_id={batch_id}"
+        )
 
     return each
 
@@ -59,7 +62,7 @@ def start_routing(
     """Start (or resume, with the same ``work`` folder) routing and quarantine of a topic stream."""
     classified = signups.classify_signups(messages, suffix_length=suffix_length)
     route = winner_updates(classified).writeStream.outputMode("update")
-    route = route.foreachBatch(winner_writer(out_root, f"{work}/winners"))
+    route = route.foreachBatch(winner_writer(out_root, f"{work}/winners", f"{work}/unwritable"))
     route = route.option("checkpointLocation", f"{work}/checkpoint-route")
     rejects = (
         signups.rejected(classified)

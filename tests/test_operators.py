@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from docfold.operators.counting import running_sum
 from docfold.operators.filters import keep_where
 from docfold.operators.ranking import rank_unique
@@ -55,14 +57,26 @@ def test_file_writer_replace_and_create_only(spark):
     write_keyed_files(second, root)
     assert open(os.path.join(base, "a/1.json")).read() == "uno"
     # Escaping and over-long paths, made up for the test.
-    bad = spark.createDataFrame([("../x.json", "x"), ("/a/../../x.json", "x"), ("/" + "n" * 300 + "/x.json", "x")],
+    bad = spark.createDataFrame([("../x.json", "x"), ("/a/../../x.json", "x"), ("/" + "n" * 300 + "/x.json", "x"),
+                                 ("/a/z\0.json", "x")],
                                 "path string, content string")
-    st = {r.path: r.status for r in write_keyed_files(bad, root).collect()}
+    aside = run_dir(spark, "writer-test-aside")
+    st = {r.path: r.status for r in write_keyed_files(bad, root, unwritable=aside).collect()}
     assert st["../x.json"] == "refused" and st["/a/../../x.json"] == "refused"
-    assert st["/" + "n" * 300 + "/x.json"].startswith("failed")
+    assert st["/" + "n" * 300 + "/x.json"] == "refused: name too long" and st["/a/z\0.json"] == "refused: zero character"
+    assert {(r.content, r.reason) for r in spark.read.parquet(aside).collect()} == {("x", "name too long"), ("x", "zero character")}
     assert not os.path.exists(os.path.join(os.path.dirname(base), "x.json"))
 
 
+def test_file_writer_fails_when_a_file_cannot_be_written_now(spark):
+    root = run_dir(spark, "writer-test")
+    # A file stands where a folder is needed, as after a failed mount.
+    write_keyed_files(spark.createDataFrame([("/a", "x")], "path string, content string"), root)
+    later = spark.createDataFrame([("/a/1.json", "x")], "path string, content string")
+    with pytest.raises(Exception, match="1.json|File exists|Not a directory"):
+        write_keyed_files(later, root)
+
+
 def test_running_sum_with_clustered_order_values(spark):
     # Most tuples crowd into a narrow seq range; the rest are spread thinly.
     seqs = list(range(0, 3000)) + list(range(10**9, 10**12, 10**9))

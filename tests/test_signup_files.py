@@ -159,3 +159,10 @@ def test_keep_incomplete_loads_rows_with_nulls(spark, tables):
     )
     assert rows_of(rows) == want
     assert "incomplete" not in {r.reason for r in rejects.collect()}
+
+
+def test_one_trailing_carriage_return_is_removed(spark):
+    from docfold.sources.files import split_lines
+
+    df = spark.createDataFrame([("a\r\r\nb\r\nc\n",)], "text string")
+    assert [r.line for r in df.select(split_lines(df.text).alias("l")).first().l] == ["a\r", "b", "c"]
