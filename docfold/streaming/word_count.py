@@ -1,70 +1,31 @@
 """Streaming weighted word counts and total milestones.
 
-Both jobs read a stream of (seq, word) tuples that arrives in ascending seq
-order across micro-batches (the order a topic partition delivers); inside a
-micro-batch rows may come in any order and replayed copies of a tuple may
-appear.  Results are written to a Parquet folder with exactly-once commits,
-and progress lives in the checkpoint folder, so a restarted query continues
-the counts where the last committed micro-batch left them.
+Both jobs read a stream of (seq, word) tuples, in any order and cut into any
+micro-batches, with replayed copies among them.  A tuple that arrives late
+changes the counts of all later ones, so the stream keeps the tuples as its
+state: each micro-batch appends its own to a Parquet log, committed exactly
+once, and a restarted query goes on from its checkpoint.  Counts are read from
+the log with the two-level prefix sum of the batch jobs, which spreads a word
+that holds a third of the stream over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
-from docfold.operators.counting import HEAVY_WEIGHT, HEAVY_WORD, running_sum, word_weight
+from docfold.operators.counting import running_word_counts, total_milestones, weighted_tuples
+from docfold.streaming.loads import read_folder
 
-COUNT_SCHEMA = "seq long, word string, count long"
-COUNT_STATE = "count long, last_seq long"
+TUPLE_SCHEMA = "seq long, word string"
 
 
-def _count_updater(heavy_word: str, heavy_weight: int):
-    # Runs on the executors; self-contained so it ships by value.
-    def update(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        word = key[0]
-        count, last = state.get if state.exists else (0, None)
-        seqs = [b["seq"].to_numpy() for b in batches]
-        seqs = np.unique(np.concatenate(seqs)) if seqs else np.array([], dtype="int64")
-        if last is not None:
-            seqs = seqs[seqs > last]
-        if len(seqs):
-            weight = heavy_weight if word == heavy_word else 1
-            counts = count + weight * np.arange(1, len(seqs) + 1, dtype="int64")
-            state.update((int(counts[-1]), int(seqs[-1])))
-            yield pd.DataFrame({"seq": seqs.astype("int64"), "word": word, "count": counts})
-
-    return update
-
-
-def word_count_updates(words: DataFrame, heavy_word: str = HEAVY_WORD, heavy_weight: int = HEAVY_WEIGHT) -> DataFrame:
-    """Per-tuple running counts as a streaming DataFrame: (seq, word, count).
-
-    Keyed state per word holds (count, last seq); each micro-batch brings a
-    word's new tuples to one task, where they are sorted, de-duplicated and
-    numbered with a cumulative sum.  Tuples at or below the stored last seq
-    are replays and are skipped, and null words (ticks) never reach the state.
-    """
-    tuples = words.select("seq", "word").where(F.col("word").isNotNull())
-    return tuples.groupBy("word").applyInPandasWithState(
-        _count_updater(heavy_word, heavy_weight),
-        outputStructType=COUNT_SCHEMA,
-        stateStructType=COUNT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def start_word_count(words: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming word count writing Parquet to ``out_dir``."""
+def start_tuple_log(words: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Start appending the stream's tuples to the log ``out_dir``; null words (ticks) are left out."""
     writer = (
-        word_count_updates(words)
+        words.select("seq", "word")
+        .where(F.col("word").isNotNull())
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_dir)
@@ -74,59 +35,11 @@ def start_word_count(words: DataFrame, out_dir: str, checkpoint: str, *, availab
     return writer.start()
 
 
-def _last_progress(spark, progress_dir: str, batch_id: int) -> tuple[int, int | None]:
-    try:
-        prior = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return 0, None
-    row = prior.orderBy(F.col("batch_id").desc()).select("total", "last_seq").first()
-    return (0, None) if row is None else (int(row["total"]), row["last_seq"])
-
-
-def milestone_batch_writer(out_dir: str, progress_dir: str, every: int):
-    """``foreachBatch`` function: milestones of one micro-batch, carrying the total.
-
-    The running total and last seq after every committed batch are kept in a
-    small progress table; a batch starts from the newest entry before its own
-    id, so re-running a batch after a failure gives the same result.  The
-    batch itself is summed in parallel with the two-level prefix sum.
-    """
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        total, last = _last_progress(spark, progress_dir, batch_id)
-        tuples = batch.select("seq", "word").distinct().where(F.col("word").isNotNull())
-        if last is not None:
-            tuples = tuples.where(F.col("seq") > F.lit(last))
-        tuples = tuples.withColumn("weight", word_weight(F.col("word"))).cache()
-        summary = tuples.agg(F.sum("weight").alias("w"), F.max("seq").alias("m")).first()
-        if summary["m"] is not None:
-            run = running_sum(tuples, "seq", "weight", out_col="run", materialize=False)
-            run = run.withColumn("total", F.col("run") + F.lit(total))
-            hit = (F.col("total") > 0) & (F.pmod(F.col("total"), F.lit(every)) == 0)
-            run.where(hit).select("seq", "total").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-            total, last = total + int(summary["w"]), int(summary["m"])
-        tuples.unpersist()
-        row = spark.createDataFrame([(total, last)], "total long, last_seq long")
-        row.write.mode("overwrite").parquet(f"{progress_dir}/batch_id={batch_id}")
-
-    return each
-
-
-def start_total_milestones(
-    words: DataFrame, out_dir: str, checkpoint: str, *, every: int = 1000, available_now: bool = True
-) -> StreamingQuery:
-    """Start the streaming milestone report writing Parquet folders per batch to ``out_dir``."""
-    writer = words.writeStream.foreachBatch(milestone_batch_writer(out_dir, f"{checkpoint}/totals", every)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(seq, word, count): each word's weighted count after every tuple that has arrived."""
+    return running_word_counts(weighted_tuples(read_folder(spark, out_dir, TUPLE_SCHEMA)))
 
 
-def read_milestones(spark, out_dir: str) -> DataFrame:
-    """All milestones written so far: (seq, total)."""
-    try:
-        return spark.read.parquet(out_dir).select("seq", "total")
-    except AnalysisException:
-        return spark.createDataFrame([], "seq long, total long")
+def read_milestones(spark: SparkSession, out_dir: str, every: int = 1000) -> DataFrame:
+    """(seq, total) where the running total of what has arrived is a positive multiple of ``every``."""
+    return total_milestones(weighted_tuples(read_folder(spark, out_dir, TUPLE_SCHEMA)), every)
