@@ -91,11 +91,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, steps: int = 400, b
     Where one label is missing, every text gets its (smoothed) share.
     """
     words, code, sizes = split_documents(texts)
-    grams, owner = word_grams(words)
+    grams, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for at in range(0, len(words), 20_000):  # in parts, as hashing takes many times the memory of its result
+        some, owner = word_grams(words.slice(at, 20_000))
+        grams.append(some[np.argsort(owner, kind="stable")])
+        counts.append(np.bincount(owner, minlength=len(words.slice(at, 20_000))))
+    grams, counts = np.concatenate(grams), np.concatenate(counts)
     if not len(grams) or toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS), float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))))
-    order = np.argsort(owner, kind="stable")
-    grams, counts = grams[order], np.bincount(owner, minlength=len(words))
     first_gram, first_word = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
     draw = np.random.default_rng(3)
     table, softmax, bias = draw.normal(0, 0.1, (BUCKETS, WIDTH)), draw.normal(0, 1, (WIDTH, 2)), np.zeros(2)
