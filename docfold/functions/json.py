@@ -108,10 +108,13 @@ def json_kind(value: Column) -> Column:
     return F.lower(F.regexp_replace(named, r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$", "NUMBER"))
 
 
-def scalar_text(value: Column) -> Column:
+def scalar_text(value: Column, written: Column | None = None) -> Column:
     """Text of a VARIANT value: strings as they are, other values as JSON text.
 
     JSON null and absent values give SQL null.  Objects and arrays come back as
     compact JSON text; callers that must reject them check ``json_kind``.
+    VARIANT holds the value of a number, not its digits (3.0 reads as 3), so
+    ``written`` may give the same field as ``from_json`` reads it into a string.
     """
-    return F.try_variant_get(value, "$", "string")
+    text = F.try_variant_get(value, "$", "string")
+    return text if written is None else F.when(json_kind(value) == "number", F.coalesce(written, text)).otherwise(text)

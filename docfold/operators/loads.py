@@ -59,20 +59,22 @@ def parse_documents(listing: DataFrame) -> DataFrame:
     return df.withColumn("doc", F.when(F.col("is_json"), F.col("parsed"))).drop("parsed")
 
 
-def flat_fields(doc: Column, *, nested_as: str = "text") -> list[Column]:
+def flat_fields(doc: Column, text: Column | None = None, *, nested_as: str = "text") -> list[Column]:
     """The six sign-up fields of a flat object, by exact key.
 
-    Strings are kept exactly and numbers or booleans become their JSON text.
+    Strings are kept exactly and numbers or booleans become their JSON text;
+    ``text``, the document ``doc`` was parsed from, keeps numbers as written.
     ``nested_as`` decides what an object or array value becomes: 'text'
     (its JSON text) or 'null'.
     """
     cols = []
+    written = None if text is None else F.from_json(text, ", ".join(f"{f} STRING" for f in SIGNUP_FIELDS))
     for field in SIGNUP_FIELDS:
         value = variant_at(doc, field)
-        text = scalar_text(value)
+        found = scalar_text(value, None if written is None else written[field])
         if nested_as == "null":
-            text = F.when(~json_kind(value).isin("object", "array"), text)
-        cols.append(text.alias(field))
+            found = F.when(~json_kind(value).isin("object", "array"), found)
+        cols.append(found.alias(field))
     return cols
 
 
@@ -92,7 +94,7 @@ def load_outcomes(files: DataFrame, *, keep_incomplete: bool = False) -> DataFra
     ``incomplete``; ``keep_incomplete=True`` loads it with nulls instead.
     """
     df = parse_documents(files)
-    df = df.select("path", "is_json", "is_object", "doc", *flat_fields(F.col("doc")),
+    df = df.select("path", "is_json", "is_object", "doc", *flat_fields(F.col("doc"), F.col("text")),
                    has_nested_field(F.col("doc")).alias("nested"))
     incomplete = F.lit(False)
     if not keep_incomplete:
@@ -135,12 +137,12 @@ def element_documents(files: DataFrame) -> DataFrame:
 
 def line_documents(lines: DataFrame) -> DataFrame:
     """JSON-lines rows (input_file_name, line_number, doc) to the six fields, nested as null."""
-    return lines.select(*flat_fields(F.col("doc"), nested_as="null"), "input_file_name")
+    return lines.select(*flat_fields(F.col("doc"), F.col("line"), nested_as="null"), "input_file_name")
 
 
 def complete_line_rows(lines: DataFrame) -> DataFrame:
     """JSON-lines rows to sign-up rows, dropping lines with a nested or missing field."""
-    df = lines.select(*flat_fields(F.col("doc")), has_nested_field(F.col("doc")).alias("nested"), "input_file_name")
+    df = lines.select(*flat_fields(F.col("doc"), F.col("line")), has_nested_field(F.col("doc")).alias("nested"), "input_file_name")
     keep = ~F.col("nested")
     for f in SIGNUP_FIELDS:
         keep = keep & F.col(f).isNotNull()

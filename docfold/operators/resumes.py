@@ -87,18 +87,26 @@ def _array_of(sec: Column) -> Column:
     return F.try_variant_get(sec, "$", "array<variant>")
 
 
-def _fields_info(container: Column, keys: list[str]) -> Column:
+def _written(text: Column, section: str, keys: list[str], *, array: bool = False) -> Column:
+    """A section's fields as written in the document, which keeps the digits of numbers."""
+    fields = "STRUCT<" + ", ".join(f"{k}: STRING" for k in keys) + ">"
+    return F.from_json(text, f"{section} ARRAY<{fields}>" if array else f"{section} {fields}")[section]
+
+
+def _fields_info(container: Column, keys: list[str], written: Column) -> Column:
     """struct(t0, k0, t1, k1, ...): text and JSON kind of each key of an object."""
     parts = []
     for i, key in enumerate(keys):
         value = variant_at(container, key)
-        parts += [scalar_text(value).alias(f"t{i}"), json_kind(value).alias(f"k{i}")]
+        parts += [scalar_text(value, written[key]).alias(f"t{i}"), json_kind(value).alias(f"k{i}")]
     return F.struct(*parts)
 
 
-def _elements_info(arr: Column, keys: list[str]) -> Column:
+def _elements_info(arr: Column, keys: list[str], written: Column) -> Column:
     """Per array element: struct(kind, f=struct(t0, k0, ...))."""
-    return F.transform(arr, lambda x: F.struct(json_kind(x).alias("kind"), _fields_info(x, keys).alias("f")))
+    return F.transform(
+        arr, lambda x, i: F.struct(json_kind(x).alias("kind"), _fields_info(x, keys, F.get(written, i)).alias("f"))
+    )
 
 
 def tech_skill_entries(text: Column, techskills: Column) -> Column:
@@ -113,15 +121,17 @@ def tech_skill_entries(text: Column, techskills: Column) -> Column:
     raw = F.from_json(text, "skills STRUCT<Techskills: ARRAY<STRING>>")["skills"]["Techskills"]
 
     def entry(x, i):
-        first = F.try_element_at(F.map_entries(F.from_json(F.element_at(raw, i + 1), "map<string,variant>")), F.lit(1))
-        return F.struct(json_kind(x).alias("kind"), first.alias("first"))
+        one = F.element_at(raw, i + 1)
+        first = F.try_element_at(F.map_entries(F.from_json(one, "map<string,variant>")), F.lit(1))
+        written = F.try_element_at(F.map_entries(F.from_json(one, "map<string,string>")), F.lit(1))
+        return F.struct(json_kind(x).alias("kind"), first.alias("first"), written["value"].alias("written"))
 
     def finish(e):
         is_obj = e["kind"] == "object"
         return F.struct(
             e["kind"].alias("kind"),
             F.when(is_obj, e["first"]["key"]).alias("Skill"),
-            F.when(is_obj, scalar_text(e["first"]["value"])).alias("Rating"),
+            F.when(is_obj, scalar_text(e["first"]["value"], e["written"])).alias("Rating"),
             F.when(is_obj, json_kind(e["first"]["value"])).alias("rating_kind"),
         )
 
@@ -138,16 +148,20 @@ def _stage_sections(df: DataFrame, tables: list[str], carry: list[str]) -> DataF
         sec = F.col(f"s_{t}")
         cols.append(json_kind(sec).alias(f"k_{t}"))
         if t in OBJECT_SECTIONS:
-            cols.append(_fields_info(sec, [k for k, _ in OBJECT_SECTIONS[t][1]]).alias(f"f_{t}"))
+            keys = [k for k, _ in OBJECT_SECTIONS[t][1]]
+            cols.append(_fields_info(sec, keys, _written(F.col("text"), sections[t], keys)).alias(f"f_{t}"))
         elif t in ARRAY_SECTIONS:
-            arr = _array_of(sec)
-            cols.append(_elements_info(arr, [k for k, _ in ARRAY_SECTIONS[t][2]]).alias(f"e_{t}"))
+            keys = [k for k, _ in ARRAY_SECTIONS[t][2]]
+            written = _written(F.col("text"), sections[t], keys, array=True)
+            cols.append(_elements_info(_array_of(sec), keys, written).alias(f"e_{t}"))
         else:
             soft_v, tech_v = variant_at(sec, "Softskills"), variant_at(sec, "Techskills")
+            soft_fields = ", ".join(f"{k}: STRING" for k in SOFT_SKILL_FIELDS)
+            soft = F.from_json(F.col("text"), f"skills STRUCT<Softskills: ARRAY<STRUCT<{soft_fields}>>>")["skills"]["Softskills"]
             cols += [
                 json_kind(soft_v).alias("k_soft"),
                 json_kind(tech_v).alias("k_tech"),
-                _elements_info(_array_of(soft_v), SOFT_SKILL_FIELDS).alias("e_soft"),
+                _elements_info(_array_of(soft_v), SOFT_SKILL_FIELDS, soft).alias("e_soft"),
                 F.when(F.col("is_object"), tech_skill_entries(F.col("text"), tech_v)).alias("e_tech"),
             ]
     return df.select(*cols)

@@ -118,13 +118,15 @@ def extract_personal_info(messages: DataFrame) -> DataFrame:
     return df.withColumn("personal_info", F.to_json(F.col("pi")))
 
 
-def signup_columns(container: Column) -> list[Column]:
-    """The six sign-up columns read from a VARIANT object by exact key.
+def signup_columns(container: Column, text: Column) -> list[Column]:
+    """The six sign-up columns of the personal_info object ``container`` of the document ``text``, by exact key.
 
     Absent keys and JSON null give null; strings are kept exactly; numbers and
     booleans become their JSON text; objects and arrays become JSON text.
     """
-    return [scalar_text(variant_at(container, f)).alias(f) for f in SIGNUP_FIELDS]
+    fields = ", ".join(f"{f}: STRING" for f in SIGNUP_FIELDS)
+    written = F.from_json(text, f"personal_info STRUCT<{fields}>")["personal_info"]
+    return [scalar_text(variant_at(container, f), written[f]).alias(f) for f in SIGNUP_FIELDS]
 
 
 def parse_signup_documents(messages: DataFrame) -> DataFrame:
@@ -136,4 +138,4 @@ def parse_signup_documents(messages: DataFrame) -> DataFrame:
     df = keep_where(decode_messages(messages), F.col("is_object"))
     pinfo = variant_at(F.col("doc"), "personal_info")
     df = df.withColumn("pi", F.when(json_kind(pinfo) == "object", pinfo))
-    return df.select("topic", "partition", "offset", "timestamp", *signup_columns(F.col("pi")))
+    return df.select("topic", "partition", "offset", "timestamp", *signup_columns(F.col("pi"), F.col("text")))

@@ -70,7 +70,7 @@ def tag_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_signup_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable file's flat object projected onto the six sign-up columns, nulls kept."""
     docs = keep_where(loads.parse_documents(files.json_files(signup_listing(spark, tables_dir))), F.col("is_object"))
-    return docs.select(*loads.flat_fields(F.col("doc")), F.col("path").alias("input_file_name"))
+    return docs.select(*loads.flat_fields(F.col("doc"), F.col("text")), F.col("path").alias("input_file_name"))
 
 
 def read_multiline_signups(spark: SparkSession, tables_dir: str) -> DataFrame:

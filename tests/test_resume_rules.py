@@ -76,3 +76,18 @@ def test_tech_skills_keep_first_key_in_document_order(spark):
     row = resumes.section_rows(resumes.parse_resumes(listing, ["skills"]), "skills").first()
     assert [tuple(t) for t in row.Techskills] == [("sql", "5"), ("spark", "4")]
     assert [tuple(s) for s in row.Softskills] == [("4", "5", "3")]
+
+
+def test_numbers_keep_their_digits(spark):
+    from docfold.operators import loads, resumes
+    from pyspark.sql import functions as F
+
+    # A made-up document with numbers whose text a parsed value would change.
+    digits = "12345678901234567890123456789012345678901234567890"
+    text = '{"education": {"area": "a", "studyType": "b", "institution": "c", "startDate": "d", "endDate": %s, "score": 3.0}, "Age": 3.0}' % digits
+    doc = spark.createDataFrame([(text,)], "text string").withColumn("doc", F.parse_json("text"))
+    keys = [k for k, _ in resumes.OBJECT_SECTIONS["education"][1]]
+    section = F.try_variant_get("doc", "$.education", "variant")
+    info = doc.select(resumes._fields_info(section, keys, resumes._written(F.col("text"), "education", keys)).alias("f")).first().f
+    assert (info.t4, info.t5) == (digits, "3.0")
+    assert doc.select(*loads.flat_fields(F.col("doc"), F.col("text"))).first().Age == "3.0"
