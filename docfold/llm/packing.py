@@ -113,8 +113,8 @@ class WordTokens:
         # A word of letters alone ends with its only word-final token, so many can be encoded as one text.
         letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         plain = np.flatnonzero(letters)
-        for at in range(0, len(plain), 20_000):
-            index = plain[at:at + 20_000]
+        for at in range(0, len(plain), 10_000):
+            index = plain[at:at + 10_000]
             some = [texts[i] for i in index.tolist()]
             ids = np.concatenate(ids_of([" ".join(some[k:k + 200]) for k in range(0, len(some), 200)]))
             ends = np.flatnonzero(self.ends_word[ids]) + 1
@@ -123,9 +123,10 @@ class WordTokens:
             else:  # lower-casing made a letter into several characters
                 letters[index] = False
         other = np.flatnonzero(~letters)
-        if len(other):
-            each = ids_of([texts[i] for i in other.tolist()])
-            put(other, np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each)))
+        for at in range(0, len(other), 5000):
+            index = other[at:at + 5000]
+            each = ids_of([texts[i] for i in index.tolist()])
+            put(index, np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each)))
         return np.concatenate(parts), first, length
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
