@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docfold.operators.loads import SIGNUP_TABLE_COLUMNS
 from docfold.plans.resumes import fanout_into
 from docfold.schemas import RESUME_TABLE_SCHEMAS, SIGNUP_TABLE_SCHEMA
-from docfold.sinks.tables import append_by_name, ensure_table
+from docfold.sinks.tables import ensure_table
 from docfold.streaming import ingest, loads as stream_loads, routing, word_count
 
 SIGNUP_DDL = ", ".join(f"{c} string" for c in SIGNUP_TABLE_COLUMNS)
@@ -49,17 +49,21 @@ def stream_signup_lines(spark: SparkSession, listing: DataFrame, target: str, wo
 def backfill_then_stream(
     spark: SparkSession, existing: DataFrame, arrivals: DataFrame, target: str, location: str, work: str
 ) -> DataFrame:
-    """Create ``target``; on first creation load ``existing`` whole documents; then stream.
+    """Create ``target``; load ``existing`` whole documents unless that is done; then stream.
+
+    The folder ``work`` records when the first load is complete, so a run that
+    was stopped before is taken up again.
 
     The backfill reads every existing file as one document (an object, or an
     array of objects).  The stream then reads files as JSON lines and skips
     every file the table already holds, so no file contributes rows twice.
     Returns the table's rows.
     """
-    if ensure_table(spark, target, SIGNUP_TABLE_SCHEMA, location=location):
-        staged = f"{work}/backfill"
-        stream_loads.backfill_rows(existing).write.mode("overwrite").parquet(staged)
-        append_by_name(spark.read.parquet(staged), target)
+    ensure_table(spark, target, SIGNUP_TABLE_SCHEMA, location=location)
+    done = f"{work}/backfill-done"
+    if not stream_loads.stored(spark, done):
+        stream_loads.append_once(stream_loads.backfill_rows(existing), target, f"{work}/backfill")
+        spark.range(1).write.mode("overwrite").parquet(done)
     stream_loads.start_signup_lines(arrivals, target, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     spark.catalog.refreshTable(target)
     return spark.table(target)
@@ -85,9 +89,12 @@ def stream_fanout(
     out = f"{work}/out"
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        report = f"{out}/batch_id={batch_id}"
+        if stream_loads.stored(batch.sparkSession, report):  # written last: an earlier attempt has done all
+            return
         for table in targets.values():
             batch.sparkSession.catalog.refreshTable(table)
-        fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger, report_dir=f"{out}/batch_id={batch_id}")
+        fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger, report_dir=report)
 
     query = listing.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()

@@ -4,9 +4,8 @@ The folder arrives as a *streaming listing*: rows with the columns of
 Spark's ``binaryFile`` source (path, modificationTime, length, content),
 e.g. ``sources.binary_listing(spark, root, stream=True)``.  Each micro-batch
 is handled with the batch operators, so stream and batch results agree, and
-every write is idempotent per batch: a re-run batch skips the files it
-already appended (the target table's ``input_file_name`` ledger) or
-overwrites its own output folder.
+every write is idempotent per batch: a re-run batch keeps the rows that its
+first attempt stored and appends those of files the target table does not hold.
 """
 
 from __future__ import annotations
@@ -47,14 +46,33 @@ def signup_lines_writer(target: str, out_dir: str):
         spark = batch.sparkSession
         spark.catalog.refreshTable(target)
         new = loads.new_files_only(spread(batch), spark.table(target))
-        rows = loads.complete_line_rows(json_lines(new))
-        staged = f"{out_dir}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(staged)
-        append_by_name(spark.read.parquet(staged), target)
+        append_once(loads.complete_line_rows(json_lines(new)), target, f"{out_dir}/batch_id={batch_id}")
 
     return each
 
 
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier attempt has left a table at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def append_once(rows: DataFrame, target: str, staged: str) -> None:
+    """Store ``rows`` at ``staged`` and append them to ``target``, however often this is tried.
+
+    What the first attempt has stored stays as it is, and only rows of files
+    that the table does not hold yet are appended.
+    """
+    spark = rows.sparkSession
+    if not stored(spark, staged):
+        rows.write.mode("overwrite").parquet(staged)
+    ledger = loads.loaded_files(spark.table(target))
+    append_by_name(spark.read.parquet(staged).join(ledger, "input_file_name", "left_anti"), target)
+
+
 def start_signup_lines(
     listing: DataFrame, target: str, out_dir: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
