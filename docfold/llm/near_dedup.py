@@ -2,41 +2,48 @@
 
 A document is the set of its runs of ``shingle_words`` words.  Documents with
 the same set are one class, so masses of copies cost no more than one text.
-Every class gets a label of minimum hashes in each of several trees.  Sorting a
-tree by its labels puts similar sets side by side: the more hashes two labels
-share from the start, the more alike the sets.  Candidates are the closest
-neighbours in each order.  How deep the prefix that neighbours share must be
-follows from the region: where few sets are alike, a short one does; in a crowd
-the closest neighbours share a long one.
-
-Every candidate is confirmed on the full sets.  Confirmed links join classes
-into components, and the forest is searched again for neighbours in *other*
-components until a search finds no new link.  A document similar to just one
-member of a large group is so compared with ever more of its members.
+Every class gets a label of minimum hashes in each of several trees.  Sets that
+share the first hashes of a label form a region of that tree, and a similar pair
+almost surely shares a region of some tree.
+
+Sorting a tree by its labels puts the most similar sets side by side.  These
+neighbours are compared first, and the links found join classes into components.
+Then every region is searched to the end: each two of its sets that still lie in
+different components are compared, whatever the size of the region.  So a text
+with many separately edited copies, which resemble it more than each other, is
+linked with all of them.  A region too large for one task is split into blocks
+that meet in pairs, after its most linked set was compared with all others.
+
+Links are decided on the full sets.  The time for a region grows with its size
+times the number of its sets outside the largest component.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from .components import connected_components
 from .scratch import Scratch
 
 TREES, DEPTH = 16, 8
-#: Hashes that neighbours must share at least; 0.8 ** 3 of the orders show a pair at similarity 0.8.
+#: Hashes that the sets of a region share; 0.8 ** 3 of the trees show a pair at similarity 0.8.
 LEAST_DEPTH = 3
-#: How far apart in a tree's order two sets may lie to be compared: in the first search, and in later
-#: ones, where only sets of different components are left to compare.
-FIRST_REACH, REACH = 2, 16
-#: Labels in one sorted partition, at least; partitions do not compare across their borders.
+#: How far apart in a tree's order two sets may lie to be compared before the regions are searched.
+REACH = 2
+#: Members of all sets that one block of a region holds, about.
+BLOCK_SHINGLES = 500_000
+#: Labels in one sorted partition, at least.
 PARTITION_LABELS = 50_000
 REMEMBERED = 300_000
 
@@ -57,6 +64,20 @@ class WordHashes(dict):
         return value
 
 
+def hashed_set(text: bytes | None, size: int, known: WordHashes) -> np.ndarray:
+    """The distinct runs of ``size`` words as sorted 64-bit hashes."""
+    words = (text or b"").lower().split()
+    value = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    if len(known) > REMEMBERED:
+        known.clear()
+    run_length = min(size, len(value))
+    mixed = np.full(max(0, len(value) - run_length + 1) if run_length else 0, run_length, np.uint64)
+    for i in range(run_length):
+        mixed = (mixed ^ value[i:len(value) - run_length + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
 def signature(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> bytes:
     """The tree labels of a set of 64-bit hashes: one 16-bit value for each minimum hash."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -72,21 +93,11 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         draw = np.random.default_rng(20)
         factors = draw.integers(0, 2**31, (TREES * DEPTH, 1), np.uint32) * np.uint32(2) + np.uint32(1)
         offsets = draw.integers(0, 2**32, (TREES * DEPTH, 1), np.uint32)
-        turn = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
         known = WordHashes()
         for batch in batches:
             counts, keys, labels = [], [], []
             for text in batch.column(1).to_pylist():
-                words = (text or b"").lower().split()
-                value = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                if len(known) > REMEMBERED:
-                    known.clear()
-                run_length = min(size, len(value))
-                mixed = np.full(max(0, len(value) - run_length + 1) if run_length else 0, run_length, np.uint64)
-                for i in range(run_length):
-                    mixed = (mixed ^ value[i:len(value) - run_length + 1 + i]) * turn[0]
-                    mixed ^= mixed >> np.uint64(29)
-                mixed = np.unique(mixed * turn[1])
+                mixed = hashed_set(text, size, known)
                 counts.append(len(mixed))
                 keys.append(hashlib.blake2b(mixed.tobytes(), digest_size=16).digest())
                 labels.append(signature(mixed, factors, offsets) if len(mixed) else None)
@@ -99,15 +110,15 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         run, f"id {id_type}, n_shingles bigint, set_key binary, labels binary")
 
 
-def neighbours(classes: DataFrame, reach: int) -> DataFrame:
-    """Pairs of ``classes`` (id, labels, root) of different components that lie close in some tree.
+def neighbours(classes: DataFrame) -> DataFrame:
+    """Pairs of ``classes`` (id, labels) that lie close in some tree.
 
     Returns ``a``, ``b`` and ``shared``, the hashes they share summed over the trees.
     """
     spark = classes.sparkSession
     labels = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
         t.alias("tree"), F.substring("labels", t * 2 * DEPTH + 1, F.lit(2 * DEPTH)).alias("label")))
-    rows = classes.select("id", "root", F.inline(labels)).withColumn("tie", F.xxhash64("id", "tree"))
+    rows = classes.select("id", F.inline(labels)).withColumn("tie", F.xxhash64("id", "tree"))
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(most, classes.count() * TREES // PARTITION_LABELS))
     rows = rows.repartitionByRange(parts, "tree", "label").sortWithinPartitions("tree", "label", "tie")
@@ -117,18 +128,18 @@ def neighbours(classes: DataFrame, reach: int) -> DataFrame:
         if not held:
             return
         table = pa.Table.from_batches(held).combine_chunks()
-        ids, roots = table["id"].combine_chunks(), table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        ids = table["id"].combine_chunks()
         label = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint16).reshape(-1, DEPTH)
         label = np.column_stack([table["tree"].to_numpy().astype(np.uint16), label])
-        for step in range(1, min(reach, len(roots) - 1) + 1):
-            x = np.flatnonzero((roots[step:] != roots[:-step]) & (label[step:, :LEAST_DEPTH + 1] == label[:-step, :LEAST_DEPTH + 1]).all(axis=1))
+        for step in range(1, min(REACH, len(ids) - 1) + 1):
+            x = np.flatnonzero((label[step:, :LEAST_DEPTH + 1] == label[:-step, :LEAST_DEPTH + 1]).all(axis=1))
             if len(x):
                 same = np.logical_and.accumulate(label[x] == label[x + step], axis=1).sum(axis=1) - 1
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(x)), ids.take(pa.array(x + step)), pa.array(same, pa.int64())], ["x", "y", "same"])
 
     id_type = classes.schema["id"].dataType.simpleString()
-    found = rows.select("tree", "label", "id", "root").mapInArrow(run, f"x {id_type}, y {id_type}, same bigint")
+    found = rows.select("tree", "label", "id").mapInArrow(run, f"x {id_type}, y {id_type}, same bigint")
     return found.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum("same").alias("shared"))
 
 
@@ -148,6 +159,90 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fraction)
     return rows.select("a", "b", "one", "two").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def joining_links(sets: list[np.ndarray], roots: list, threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """Positions of similar pairs of ``sets`` that join all components that any similar pair joins.
+
+    ``roots`` names the component of each set.  Pairs within one component are not compared.
+    """
+    _, component, members = np.unique(roots, return_inverse=True, return_counts=True)
+    # The largest component comes last: its sets are compared with those of others only.
+    order = np.lexsort((component, members[component]))
+    component, sets = component[order], [sets[i] for i in order]
+    size = np.array([len(s) for s in sets])
+    starts = np.cumsum(size) - size
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    present = np.zeros(codes.max() + 1, np.int32)
+    for x in range(len(sets) - 1):
+        after = component[x + 1:]
+        if (after == component[x]).all():
+            continue
+        own = codes[starts[x]:starts[x + 1]]
+        present[own] = 1
+        both = np.add.reduceat(present[codes[starts[x + 1]:]], starts[x + 1:] - starts[x + 1])
+        present[own] = 0
+        alike = both * threshold.denominator >= threshold.numerator * (size[x] + size[x + 1:] - both)
+        found, at = np.unique(np.where(alike, after, component[x]), return_index=True)
+        for other, y in zip(found, at):
+            if other != component[x]:
+                yield order[x], order[x + 1 + y]
+        component[np.isin(component, found)] = component[x]
+
+
+def open_regions(places: DataFrame, members: DataFrame) -> DataFrame:
+    """Those of ``places`` (id, n_shingles, region) in regions of several components, with their ``root``.
+
+    ``main`` is the root of the region's largest component; ``outer`` and
+    ``inner`` are the numbers of blocks for the sets outside and inside it.
+    """
+    places = places.join(members, "id")
+    parts = places.groupBy("region", "root").agg(F.sum("n_shingles").alias("held"))
+    regions = parts.groupBy("region").agg(
+        F.count("*").alias("components"), F.sum("held").alias("total"), F.max(F.struct("held", "root")).alias("most")).where("components > 1")
+    whole, blocks = F.col("total") <= BLOCK_SHINGLES, lambda held: F.ceil(held / BLOCK_SHINGLES).cast("int")
+    regions = regions.select(
+        "region", F.col("most.root").alias("main"),
+        F.when(whole, 1).otherwise(blocks(F.col("total") - F.col("most.held"))).alias("outer"),
+        F.when(whole, 0).otherwise(blocks(F.col("most.held"))).alias("inner"))
+    return places.join(regions, "region")
+
+
+def search_regions(places: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Links (a, b) that join all components of ``places``, from ``open_regions``, that have similar sets in one region."""
+    # Every two blocks meet, except two of the main component; a region of one block is compared as it is.
+    own = F.when((F.col("inner") == 0) | (F.col("root") != F.col("main")), F.pmod(F.xxhash64("id"), F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(F.xxhash64("id"), F.greatest("inner", F.lit(1)))).cast("int")
+    rows = places.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("outer") + F.col("inner") - 1)))
+    rows = rows.where("(outer + inner = 1 or own != other) and least(own, other) < outer")
+    rows = rows.select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "id", "root")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            sets = [hashed_set(text, size, known).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "hashes"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, group in itertools.groupby(found, itemgetter(0)):
+            _, ids, roots, sets = zip(*group)
+            links = [(ids[x], ids[y]) for x, y in joining_links([np.frombuffer(s, np.uint64) for s in sets], roots, threshold)]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(end, id_arrow) for end in zip(*links)], ["a", "b"])
+
+    id_type, id_arrow = places.schema["id"].dataType.simpleString(), to_arrow_type(places.schema["id"].dataType)
+    sets = texts.select("id", "text").mapInArrow(hashed, f"id {id_type}, hashes binary")
+    rows = rows.join(sets, "id").select("meeting", "id", "root", "hashes")
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, f"a {id_type}, b {id_type}")
+
+
+def join_components(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``members`` (id, root) after ``links`` (a, b) have joined their components."""
+    edges = links.join(members.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(
+        members.select(F.col("id").alias("b"), F.col("root").alias("y")), "b").select("x", "y")
+    moved = connected_components(edges, scratch).select(F.col("node").alias("root"), F.col("root").alias("to"))
+    return scratch.store(members.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group the rows of ``docs`` whose word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -169,46 +264,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = scratch.store(sketch(docs, shingle_words))
     classes = scratch.store(
-        sets.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("id"), F.max("labels").alias("labels")))
-    # Before the first link every class is its own component.
-    roots, texts = classes.select("id", "labels", F.col("id").alias("root")), None
-    members = classes.select("id", F.col("id").alias("root")).distinct()
-    tested, reach = None, FIRST_REACH
-    while True:
-        pairs = neighbours(roots, reach)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = scratch.store(pairs)
-        if pairs.isEmpty():
-            break
-        if texts is None:  # only sets with a neighbour are looked at again
-            involved = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-            texts = scratch.store(docs.join(involved, "id", "left_semi").select("id", F.col("text").cast("binary")))
-            labels = classes.select("id", "labels").join(involved, "id", "left_semi")
-            members = scratch.store(involved.select("id", F.col("id").alias("root")))
-        grown = False
-        # The likeliest pair of each set, then of each two components, then all that still lie apart.
-        for chosen in ("set", "components", "all"):
-            apart = pairs.join(members.select(F.col("id").alias("a"), F.col("root").alias("root_a")), "a").join(
-                members.select(F.col("id").alias("b"), F.col("root").alias("root_b")), "b").where("root_a != root_b")
-            if chosen != "all":
-                by = ["a"] if chosen == "set" else [F.least("root_a", "root_b"), F.greatest("root_a", "root_b")]
-                apart = apart.groupBy(*by).agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.*")
-            if tested is not None:
-                apart = apart.join(tested, ["a", "b"], "left_anti")
-            apart = scratch.store(apart.select("a", "b"))
-            tested = apart if tested is None else tested.union(apart)
-            links = scratch.store(confirm(apart, texts, shingle_words, exact))
-            if links.isEmpty():
-                continue
-            grown = True
-            edges = links.join(members.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(
-                members.select(F.col("id").alias("b"), F.col("root").alias("y")), "b").select("x", "y")
-            moved = connected_components(edges, scratch).select(F.col("node").alias("root"), F.col("root").alias("to"))
-            members = scratch.store(members.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")))
-        if not grown and reach == REACH:
-            break
-        roots, reach = labels.join(members, "id"), REACH
+        sets.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(
+            F.min("id").alias("id"), F.max("labels").alias("labels"), F.max("n_shingles").alias("n_shingles")))
+    regions = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+        t, F.substring("labels", t * 2 * DEPTH + 1, F.lit(2 * LEAST_DEPTH))))
+    places = classes.select("id", "n_shingles", F.explode(regions).alias("region"))
+    shared = places.groupBy("region").count().where("count > 1").select("region")
+    places = scratch.store(places.join(shared, "region", "left_semi"))
+    # Only sets that share a region are looked at again.
+    involved = scratch.store(places.select("id").distinct())
+    texts = scratch.store(docs.join(involved, "id", "left_semi").select("id", F.col("text").cast("binary")))
+    members = involved.select("id", F.col("id").alias("root"))
+    # The likeliest neighbour of each set.
+    pairs = scratch.store(neighbours(classes))
+    ends = pairs.select("a", "b", "shared", F.explode(F.array("a", "b")).alias("end"))
+    likeliest = ends.groupBy("end").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+    links = scratch.store(confirm(likeliest, texts, shingle_words, exact))
+    members = join_components(members, links, scratch)
+    left = scratch.store(open_regions(places, members))
+    # In regions of several blocks, the most linked set and all others.
+    large = left.where("outer + inner > 1")
+    if not large.isEmpty():
+        degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+        hubs = large.join(degrees, "id").groupBy("region").agg(F.max(F.struct("count", "id", "root")).alias("hub"))
+        pairs = large.join(hubs, "region").where("root != hub.root").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+        members = join_components(members, scratch.store(confirm(pairs, texts, shingle_words, exact)), scratch)
+        left = scratch.store(open_regions(places, members))
+    members = join_components(members, scratch.store(search_regions(left, texts, shingle_words, exact)), scratch)
     of_set = classes.select("set_key", "id").join(members, "id", "left").groupBy("set_key").agg(
         F.min(F.coalesce("root", "id")).alias("root"))
     # Keys wrapped in a struct make both sides shuffle, so the rows of one set can be split between tasks.

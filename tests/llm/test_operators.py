@@ -66,6 +66,28 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_near_duplicates_equal_brute_force_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    test_near_duplicates_equal_brute_force(spark)
+
+
+@pytest.mark.parametrize("block", [20_000, near_dedup.BLOCK_SHINGLES])
+def test_every_edited_copy_is_linked_with_its_original(spark, monkeypatch, block):
+    # Made-up copies, each with four other words changed: 81 % like the original, and less like each other.
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(5000)]
+    original = draw.choices(words, k=200)
+    texts = [" ".join(original)]
+    for _ in range(1000):
+        copy = list(original)
+        for at in draw.sample(range(200), 4):
+            copy[at] = draw.choice(words)
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    rows = near_dedup.near_duplicates(frame(spark, texts)).collect()
+    assert len(rows) == 1001 and {r.component_id for r in rows} == {0}
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     docs = frame(spark, ["a b c d e f", "a b c d e f", "x y z", "x y z", None], [None, 4, None, None, 7])
     rows = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_dedup.near_duplicates(docs).collect())
