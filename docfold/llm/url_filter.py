@@ -5,7 +5,9 @@ subdomains; the longest rule that fits decides.  A page that no rule fits may
 still be another address of one that is judged: it redirects there, names it as
 its canonical page, or differs from it only in scheme, query or fragment.  Such
 links are the edges of a graph, and a decision holds for every page of its
-connected component.  If a component holds pages of both kinds, allow wins.
+connected component.  Rules judge the addresses that links lead to as well,
+whether or not those are pages of the table.  If a component holds addresses of
+both kinds, allow wins.
 
 All steps are Spark expressions, joins and aggregations.
 """
@@ -31,12 +33,30 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), UPPER, LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def address(url: Column) -> Column:
+def address(host: Column, path: Column) -> Column:
     """What aliases of a page have in common: host and path, without a slash at the end."""
-    host, path = host_and_path(url)
     return F.nullif(F.concat(host, F.regexp_replace(path, r"/+$", "")), F.lit(""))
 
 
+def whole_address(link: Column, host: Column, path: Column) -> Column:
+    """The address that ``link`` leads to from the page at ``host`` and ``path``; null for links such as ``mailto:``."""
+    folder = F.coalesce(F.nullif(F.regexp_replace(path, "[^/]*$", ""), F.lit("")), F.lit("/"))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), link)
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.lit(":"), link))
+            .when(link.startswith("/"), F.concat(F.lit("://"), host, link))
+            .when(link.rlike("^[?#]"), F.concat(F.lit("://"), host, path))
+            .otherwise(F.concat(F.lit("://"), host, folder, link)))
+
+
+def without_dots(path: Column) -> Column:
+    """``path`` after its ``.`` and ``..`` parts are followed; an empty path is ``/``."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    followed = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.coalesce(F.nullif(F.array_join(followed, "/"), F.lit("")), F.lit("/"))
+
+
 def fitting_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest of ``rules`` (rule_host, rule_path, verdict) for each distinct (host, path) of ``pages`` that one fits."""
     labels = F.split("host", r"\.")
@@ -70,14 +90,20 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFr
         rules = spark.createDataFrame(list(rules), "rule_host string, rule_path string, verdict string")
     host, path = host_and_path(F.col(url_col))
     html = F.col(html_col) if html_col else F.lit(None).cast("string")
-    target = F.coalesce(F.nullif(F.regexp_extract(html, CANONICAL, 1), F.lit("")), F.nullif(F.regexp_extract(html, REDIRECT, 1), F.lit("")))
+    found = F.concat(F.regexp_extract_all(html, F.lit(CANONICAL), 1), F.regexp_extract_all(html, F.lit(REDIRECT), 1))
     scratch = Scratch(spark, "url-filter")
     rows = scratch.store(pages.select(
-        F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), address(F.col(url_col)).alias("address"),
-        address(F.when(F.startswith(target, F.lit("/")), F.concat(F.lit("://"), host, target)).otherwise(target)).alias("target")))
-    ruled = scratch.store(fitting_rules(rows, rules))
-    links = connected_components(rows.where("target is not null").select("address", "target"), scratch)
-    known = rows.select("host", "path", "address").distinct().join(ruled, ["host", "path"], "left")
+        F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), address(host, path).alias("address"), found.alias("links")))
+    targets = rows.where("address is not null").select(
+        F.col("address").alias("source"), F.explode("links").alias("link"), "host", "path").select(
+        "source", whole_address(F.col("link"), F.col("host"), F.col("path")).alias("url"))
+    to_host, to_path = host_and_path(F.col("url"))
+    targets = targets.select("source", to_host.alias("host"), without_dots(to_path).alias("path")).where("host != ''")
+    targets = scratch.store(targets.withColumn("address", address(F.col("host"), F.col("path"))))
+    places = rows.select("host", "path", "address").union(targets.select("host", "path", "address")).distinct()
+    ruled = scratch.store(fitting_rules(places, rules))
+    links = connected_components(targets.select("source", "address"), scratch)
+    known = places.join(ruled, ["host", "path"], "left")
     known = known.join(links.withColumnRenamed("node", "address"), "address", "left").withColumn("root", F.coalesce("root", "address"))
     groups = known.where("root is not null").groupBy("root").agg(
         F.when(F.max(F.col("verdict") == "allow"), "allow").when(F.max(F.col("verdict") == "block"), "block").alias("of_group"))

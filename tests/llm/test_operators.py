@@ -181,6 +181,20 @@ def test_url_rules_reach_aliases(spark):
         (7, "", "block"), (7, "", "block")]
 
 
+def test_url_rules_judge_link_targets_that_are_no_pages(spark):
+    rules = [("bad.net", "", "block"), ("a.org", "x/bad", "block"), ("good.net", "", "allow")]
+    canonical, refresh = "<link rel=canonical href='{}'>".format, "<meta http-equiv=refresh content='0; url={}'>".format
+    pages = [
+        ("http://a.org/1", refresh("http://bad.net/q"), "block"), ("http://a.org/2", canonical("//bad.net"), "block"),
+        ("http://a.org/x/3", canonical("bad?u=http://good.net/"), "block"), ("http://a.org/y/z/4", refresh("../../x/./bad"), "block"),
+        ("http://a.org/5", canonical("http://c.org/5") + refresh("http://bad.net/5"), "block"),
+        ("http://a.org/6", canonical("http://good.net/6") + refresh("http://bad.net/6"), "allow"),
+        ("http://a.org/7", canonical("mailto:x@bad.net"), "allow"), (None, canonical("http://bad.net/8"), "allow")]
+    table = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(pages)], "page_id int, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(table, rules).collect()}
+    assert found == {i: verdict for i, (_, _, verdict) in enumerate(pages)}
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark):
     texts = ["a a b c d e f g", "a b b c d e f h", "a a b c d e f g", "", None]
     rows = fingerprints.fingerprints(frame(spark, texts), ["doc_id"], ["text"], samples=600)
