@@ -15,6 +15,9 @@ applies them to a folder of tables.  Nothing outside this package imports it.
   url_filter     block and allow rules, carried over redirects and aliases
   fingerprints   consistent weighted sampling of a document's words
   html_extract   main text of web pages from a model over the element tree
+  turn_repair    conversations made well-formed with the fewest edits
+  cross_align    tokens of two tokenizers aligned over the same texts
+  fertility      junk texts found by how a tokenizer's vocabulary takes them
 """
 
 import sys

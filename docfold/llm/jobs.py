@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, exact_dedup, html_extract, lattice_lm, near_dedup, packing, piece_codec, toxicity, url_filter
+from . import (
+    chat_format, cross_align, exact_dedup, fertility, html_extract, lattice_lm, near_dedup, packing, piece_codec, toxicity, url_filter)
 
 #: Host, start of the path and verdict; the longest fitting rule decides.
 URL_RULES = [
@@ -101,3 +102,18 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held = held_out(F.col("doc_id"), 7, 2)
     scored = lattice_lm.score_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), ~held)
     return scored.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how well the tokens they end together translate each other."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = cross_align.align_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links", digest.alias("groups_sha256"))
+    return cross_align.rate_links(rows, len(cross_align.PieceLevel(pieces).bytes))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are sound prose by word counts and by how a tokenizer takes them."""
+    measured = fertility.measure_texts(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return fertility.judge_texts(measured)
