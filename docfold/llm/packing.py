@@ -7,12 +7,14 @@ best-fit decreasing: longest first, each into the fullest open window that
 still has room.  A segment tree over the remaining capacities finds that window
 in ``log2(window)`` steps.
 
-Each task packs the documents it reads, so no row is shuffled and memory is
-bounded by one input split.  A task leaves at most a few windows part-filled.
+Each task packs the documents it reads, so no row is shuffled.  It places the
+pieces it holds whenever they reach a fixed size, which bounds its memory
+whatever it reads; each time, at most a few windows stay part-filled.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +26,12 @@ from pyspark.sql import types as T
 
 #: Token ids are stored as unsigned little-endian 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-#: Documents tokenised together; their distinct words are encoded once.
-TOGETHER = 3000
+#: Characters of text tokenised together.
+TOGETHER = 4_000_000
+#: Words whose ids are remembered between texts of one task.
+REMEMBERED = 500_000
+#: Bytes of token ids held before they are placed in windows, some 4000 windows of 2048.
+HELD = 32_000_000
 
 
 class OpenWindows:
@@ -84,7 +90,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 class WordTokens:
-    """Token ids of whole texts, with each distinct word of a batch encoded once.
+    """Token ids of whole texts; words are remembered, so that each is encoded once.
 
     The tokenizer lower-cases, drops white space and never joins text across
     it, so a text's ids are those of its words in order.
@@ -95,6 +101,22 @@ class WordTokens:
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.first, self.length = np.empty(0, ID_TYPE), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode the words that are not known yet."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        new = [word for word in words if word not in self.known]
+        if new:
+            ids, first, length = self.encode_words(pa.array(new, pa.string()))
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.first = np.concatenate([self.first, first + len(self.ids)])
+            self.ids, self.length = np.concatenate([self.ids, ids]), np.concatenate([self.length, length])
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of ``words`` in one array, and where each word's ids start in it and how many there are."""
@@ -136,13 +158,14 @@ class WordTokens:
         words = pc.ascii_split_whitespace(apart)
         ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)).tolist()
         coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         del apart, words
-        source, first, length = self.encode_words(coded.dictionary)
-        codes = coded.indices.to_numpy()
+        self.learn(distinct)
+        codes = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         for a, b in zip([0, *ends], ends):
             code = codes[a:b]
-            size = length[code]
-            yield source[np.arange(size.sum()) + np.repeat(first[code] - np.cumsum(size) + size, size)]
+            size = self.length[code]
+            yield self.ids[np.arange(size.sum()) + np.repeat(self.first[code] - np.cumsum(size) + size, size)]
 
 
 def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -168,47 +191,64 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
         from pyspark import TaskContext
         from tokenizers import Tokenizer
 
+        # The task's own core is enough; every further thread would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
         encoder = WordTokens(Tokenizer.from_str(shared.value))
-        first_window = TaskContext.get().partitionId() << 33
-        keys, rest, rest_ids = [], [], []
-        row = full = 0
+        windows = TaskContext.get().partitionId() << 33
+        keys, rest, rest_ids, held = [], [], [], 0
+        names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
         def table(key, start, length, ids, tokens, sequence, offset) -> pa.RecordBatch:
             columns = [key, *(pa.array(x, pa.int64()) for x in (start, length)), pa.array(ids, pa.binary()),
                        *(pa.array(x, pa.int64()) for x in (tokens, sequence, offset))]
             return pa.RecordBatch.from_arrays(columns, names)
 
-        names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+        def place() -> Iterator[pa.RecordBatch]:
+            """Hand out all pieces held, each in its window."""
+            nonlocal windows, held
+            start, length, tokens = np.array(rest, np.int64).reshape(-1, 3).T
+            sequence, offset = best_fit_decreasing(length, window)
+            key = pa.chunked_array(keys, key_type)
+            for at in range(0, len(rest), 1000):
+                part = slice(at, at + 1000)
+                yield table(key.slice(at, 1000).combine_chunks(), start[part], length[part], rest_ids[part],
+                            tokens[part], sequence[part] + windows, offset[part])
+            windows += int(sequence.max(initial=-1)) + 1
+            held = 0
+            for one in (keys, rest, rest_ids):
+                one.clear()
+
+        key_type = None
         for batch in batches:
-            key, texts = batch.column(0), batch.column(1).fill_null("")
-            keys.append(key)
-            for at in range(0, len(texts), TOGETHER):
-                cut: list[tuple] = []
-                for i, ids in enumerate(encoder.encode(texts.slice(at, TOGETHER)), at):
+            key, texts = batch.column(0), batch.column(1)
+            key_type = key.type
+            part = np.cumsum(pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64)) // TOGETHER
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+            for first, last in zip(cuts, cuts[1:]):
+                cut, left = [], []
+                for i, ids in enumerate(encoder.encode(texts.slice(first, last - first).fill_null("")), first):
                     ids = ids.tobytes() + end
                     tokens = len(ids) // width
                     start = 0
                     while tokens - start >= window:
-                        cut.append((i, start, ids[start * width:(start + window) * width], tokens, first_window + full))
+                        cut.append((i, start, ids[start * width:(start + window) * width], tokens, windows))
                         start += window
-                        full += 1
+                        windows += 1
                     if start < tokens:
-                        rest.append((row + i, start, tokens - start, tokens))
+                        left.append(i)
+                        rest.append((start, tokens - start, tokens))
                         rest_ids.append(ids[start * width:])
+                        held += len(rest_ids[-1])
+                keys.append(key.take(pa.array(left, pa.int64())))
                 pa.default_memory_pool().release_unused()
-                if cut:
-                    rows, start, ids, tokens, sequence = zip(*cut)
-                    yield table(key.take(pa.array(rows)), start, [window] * len(cut), ids, tokens, sequence, [0] * len(cut))
-            row += len(texts)
-        if not rest:
-            return
-        rows, start, length, tokens = np.array(rest, np.int64).T
-        sequence, offset = best_fit_decreasing(length, window)
-        key = pa.chunked_array(keys)
-        for at in range(0, len(rows), 2000):
-            part = slice(at, at + 2000)
-            yield table(key.take(pa.array(rows[part])).combine_chunks(), start[part], length[part], rest_ids[part],
-                        tokens[part], sequence[part] + first_window + full, offset[part])
+                for at in range(0, len(cut), 1000):
+                    rows, start, ids, tokens, sequence = zip(*cut[at:at + 1000])
+                    yield table(key.take(pa.array(rows)), start, [window] * len(rows), ids, tokens, sequence, [0] * len(rows))
+                if held >= HELD:
+                    yield from place()
+        if rest:
+            yield from place()
 
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType),
