@@ -34,6 +34,8 @@ LENGTH_BAND, LEAST_LENGTH = 6.0, 0.8
 BYTE_BAND, LEAST_BYTE = 8.0, 0.05
 #: How many bits token entropy may lie below or above that of texts of the same language and like length.
 ENTROPY_BAND = -0.5, 1.5
+#: Most bands that are sent to every task; more of them are joined by shuffling.
+SENT = 100_000
 #: Characters of text measured together.
 TOGETHER = 1_000_000
 
@@ -114,6 +116,12 @@ def measure_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     return docs.select(F.col(id_col), F.coalesce(lang_col, F.lit("")).alias("lang"), F.col(text_col)).mapInArrow(run, schema)
 
 
+def with_bands(rows: DataFrame, bands: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+    """Join the few ``bands`` to all rows of their language, which may hold most texts of a table."""
+    bands = scratch.store(bands)
+    return rows.join(F.broadcast(bands) if bands.count() <= SENT else bands, keys)
+
+
 def judge_texts(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to each row of ``measured``, a result of ``measure_texts``.
 
@@ -123,7 +131,8 @@ def judge_texts(measured: DataFrame) -> DataFrame:
     so they hold as long as most texts of a language are sound; a language's
     only text sets its own.  Repeated rows are judged alike.
     """
-    stored = Scratch(measured.sparkSession, "text-measures").store(measured)
+    scratch = Scratch(measured.sparkSession, "text-measures")
+    stored = scratch.store(measured)
     size = F.floor(F.log2("n_tokens"))
     rows = stored.withColumn("size", F.coalesce(size, F.lit(-1)))
 
@@ -133,7 +142,7 @@ def judge_texts(measured: DataFrame) -> DataFrame:
     middle = rows.groupBy("lang").agg(median("chars_per_token").alias("length"), median("byte_share").alias("byte"))
     far_length = F.abs(F.col("chars_per_token") - F.col("length")) * F.sqrt("n_tokens")
     far_byte = (F.col("byte_share") - F.col("byte")) * F.sqrt("n_tokens")
-    far = rows.join(middle, "lang").groupBy("lang").agg(
+    far = with_bands(rows, middle, ["lang"], scratch).groupBy("lang").agg(
         F.first("length").alias("length"), F.first("byte").alias("byte"),
         F.greatest(median(far_length), F.lit(LEAST_LENGTH)).alias("length_unit"),
         F.greatest(median(F.abs(far_byte)), F.lit(LEAST_BYTE)).alias("byte_unit"))
@@ -141,5 +150,6 @@ def judge_texts(measured: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < WORDS) | (100 * F.col("n_repeat_words") > REPEATED * F.col("n_words"))
     usual = (far_length <= LENGTH_BAND * F.col("length_unit")) & (far_byte <= BYTE_BAND * F.col("byte_unit")) & (
         F.col("entropy") - F.col("usual")).between(*ENTROPY_BAND)
-    return rows.join(far, "lang").join(variety, ["lang", "size"]).select(
-        *(rows[name] for name in measured.columns), failed.alias("base_failed"), F.coalesce(~failed & usual, F.lit(False)).alias("kept"))
+    judged = with_bands(with_bands(rows, far, ["lang"], scratch), variety, ["lang", "size"], scratch)
+    return judged.select(
+        *(F.col(name) for name in measured.columns), failed.alias("base_failed"), F.coalesce(~failed & usual, F.lit(False)).alias("kept"))
