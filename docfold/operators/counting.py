@@ -6,17 +6,16 @@ carry no weight.  The word ``dog`` weighs ten and every other word one;
 words are compared exactly (no trimming or case folding).
 
 Running sums use a two-level prefix sum so that no window ever holds a whole
-word (or the whole stream) in one task: the seq range is cut into buckets,
-each (word, bucket) is summed locally with a window, the per-bucket totals
-(a small table) get their own prefix sum, and the offsets are joined back.
-A word with a third of all tuples is thus spread over as many tasks as there
-are buckets.
+word (or the whole stream) in one task: the rows are cut into buckets by their
+place in the stream, each (word, bucket) is summed locally with a window, the
+per-bucket totals (a small table) get their own prefix sum, and the offsets are
+joined back.  Buckets hold equally many rows however the places are spread, so
+a word with a third of all tuples is shared by as many tasks as there are
+buckets.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,52 +46,40 @@ def weighted_counts(tuples: DataFrame) -> DataFrame:
     return tuples.groupBy("word").agg(F.sum("weight").cast("long").alias("count"))
 
 
-def _buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[int, int]:
-    """(low, width) of equal seq ranges, from the min and max of ``order_col``."""
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return 0, 1
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = max(4 * cores, (hi - lo + 1) // max(1, rows_per_bucket), 1)
-    return lo, max(1, math.ceil((hi - lo + 1) / n))
-
-
-def running_sum(
-    df: DataFrame,
-    order_col: str,
-    value_col: str,
-    by: list[str] | None = None,
-    *,
-    out_col: str = "running",
-    rows_per_bucket: int = 1_000_000,
-    materialize: bool = True,
-) -> DataFrame:
+def add_offsets(rows: DataFrame, totals: DataFrame, order_col: str, value_col: str, by: list[str], out_col: str) -> DataFrame:
+    """Running sums of rows whose ``bucket`` rises with ``order_col``.
+
+    ``totals`` holds the sum (``total``) of each ``by`` and ``bucket``; a row's
+    result is the total of all buckets before its own plus the sum within it.
+    """
+    within = Window.partitionBy(*by, "bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "bucket", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset_before"))
+    local = rows.withColumn("sum_within", F.sum(value_col).over(within)).join(offsets, [*by, "bucket"])
+    return local.withColumn(out_col, (F.col("sum_within") + F.col("offset_before")).cast("long")).drop("bucket", "sum_within", "offset_before")
+
+
+def running_sum(df: DataFrame, order_col: str, value_col: str, by: list[str] | None = None, *,
+                out_col: str = "running", rows_per_bucket: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows with the same ``by``
     values and ``order_col`` not greater than this row's (``order_col`` unique).
 
-    Buckets are equal-width ranges of ``order_col``, which suits dense stream
-    positions.  Pass ``materialize=False`` when ``df`` is already cached or
-    cheap to recompute.
+    The input is stored before it is cut into ranges of equally many rows, so
+    that it is computed once; pass ``materialize=False`` when it is cheap to
+    compute.  The ranges are stored too, so that they stay the same when a task
+    runs again.
     """
-    by = by or []
+    spark, by = df.sparkSession, by or []
+    work = run_dir(spark, "running-sum")
     if materialize:
-        # The input (often a de-duplicated scan) feeds three branches: the
-        # bounds, the local windows and the bucket totals.  Writing it once as
-        # a Parquet table in the shared run folder replaces three recomputations
-        # with one columnar write and cheap scans, and cuts the lineage.
-        where = run_dir(df.sparkSession, "running-sum-input")
-        df.write.parquet(where)
-        df = df.sparkSession.read.parquet(where)
-    lo, width = _buckets(df, order_col, rows_per_bucket)
-    b = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    local_w = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.sum(value_col).over(local_w))
-    totals = b.groupBy(*by, "_bucket").agg(F.sum(value_col).alias("_total"))
-    before_w = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket", F.coalesce(F.sum("_total").over(before_w), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, [*by, "_bucket"], "inner")
-    return joined.withColumn(out_col, (F.col("_local") + F.col("_offset")).cast("long")).drop("_bucket", "_local", "_offset")
+        df.write.parquet(f"{work}/input")
+        df = spark.read.parquet(f"{work}/input")
+    buckets = max(spark.sparkContext.defaultParallelism, -(-df.count() // rows_per_bucket))
+    ranges = df.repartitionByRange(buckets, order_col).withColumn("bucket", F.spark_partition_id())
+    ranges.write.parquet(f"{work}/ranges")
+    ranges = spark.read.parquet(f"{work}/ranges")
+    totals = ranges.groupBy(*by, "bucket").agg(F.sum(value_col).alias("total"))
+    return add_offsets(ranges, totals, order_col, value_col, by, out_col)
 
 
 def running_word_counts(tuples: DataFrame) -> DataFrame:
@@ -103,9 +90,13 @@ def running_word_counts(tuples: DataFrame) -> DataFrame:
 
 def total_milestones(tuples: DataFrame, every: int = 1000) -> DataFrame:
     """(seq, total) where the running total of all weights is a positive multiple of ``every``."""
-    out = running_sum(tuples, "seq", "weight", out_col="total")
+    return milestones(running_sum(tuples, "seq", "weight", out_col="total"), every)
+
+
+def milestones(totals: DataFrame, every: int) -> DataFrame:
+    """(seq, total) of the rows whose ``total`` is a positive multiple of ``every``."""
     hit = (F.col("total") > 0) & (F.pmod(F.col("total"), F.lit(every)) == 0)
-    return out.where(hit).select("seq", "total")
+    return totals.where(hit).select("seq", "total")
 
 
 def dense_positions(df: DataFrame, order_col: str) -> DataFrame:

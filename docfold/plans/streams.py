@@ -24,13 +24,13 @@ SIGNUP_DDL = ", ".join(f"{c} string" for c in SIGNUP_TABLE_COLUMNS)
 
 def stream_word_count(spark: SparkSession, words: DataFrame, work: str) -> DataFrame:
     """Per-tuple running weighted counts over a tuple stream; returns all updates so far."""
-    word_count.start_tuple_log(words, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    word_count.start_word_totals(words, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return word_count.read_word_counts(spark, f"{work}/out")
 
 
 def stream_total_milestones(spark: SparkSession, words: DataFrame, work: str, every: int = 1000) -> DataFrame:
     """Milestones of the running weighted total over a tuple stream."""
-    word_count.start_tuple_log(words, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    word_count.start_word_totals(words, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return word_count.read_milestones(spark, f"{work}/out", every)
 
 

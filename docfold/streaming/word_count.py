@@ -2,11 +2,13 @@
 
 Both jobs read a stream of (seq, word) tuples, in any order and cut into any
 micro-batches, with replayed copies among them.  A tuple that arrives late
-changes the counts of all later ones, so the stream keeps the tuples as its
-state: each micro-batch appends its own to a Parquet log, committed exactly
-once, and a restarted query goes on from its checkpoint.  Counts are read from
-the log with the two-level prefix sum of the batch jobs, which spreads a word
-that holds a third of the stream over many tasks.
+changes the counts of all later ones.  The stream is therefore cut into buckets
+of ``seq``, and the total of every word in every bucket is carried from batch to
+batch: a batch adds to the totals of the buckets that its tuples fall into and
+reads no others.
+
+A tuple's count is the sum of the totals of all earlier buckets and of the
+tuples before it in its own, so reading counts never adds up the history again.
 """
 
 from __future__ import annotations
@@ -15,31 +17,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docfold.operators.counting import running_word_counts, total_milestones, weighted_tuples
-from docfold.streaming.loads import read_folder
+from docfold.operators.counting import add_offsets, milestones, weighted_tuples
+from docfold.streaming.log import append_new, read_log
+
+TUPLES = "seq long, word string, weight long, bucket long"
+TOTALS = "word string, bucket long, total long"
+#: Stream positions per bucket.
+WIDTH = 250_000
+
 
-TUPLE_SCHEMA = "seq long, word string"
+def start_word_totals(words: DataFrame, out_dir: str, checkpoint: str, *, width: int = WIDTH,
+                      available_now: bool = True) -> StreamingQuery:
+    """Start carrying the totals of the stream's words in ``out_dir``; null words (ticks) are left out."""
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        tuples = weighted_tuples(batch).withColumn("bucket", F.floor(F.col("seq") / width))
+        new = append_new(tuples, f"{out_dir}/tuples", batch_id, TUPLES, "bucket", ["seq"])
+        totals = new.groupBy("word", "bucket").agg(F.sum("weight").alias("total"))
+        totals.write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
 
-def start_tuple_log(words: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Start appending the stream's tuples to the log ``out_dir``; null words (ticks) are left out."""
-    writer = (
-        words.select("seq", "word")
-        .where(F.col("word").isNotNull())
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = words.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_totals(spark: SparkSession, out_dir: str, by: list[str]) -> DataFrame:
+    """The carried totals, added up over batches by ``word``, ``bucket`` or both."""
+    return read_log(spark, f"{out_dir}/totals", TOTALS).groupBy(*by).agg(F.sum("total").alias("total"))
+
+
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """(seq, word, count): each word's weighted count after every tuple that has arrived."""
-    return running_word_counts(weighted_tuples(read_folder(spark, out_dir, TUPLE_SCHEMA)))
+    tuples = read_log(spark, f"{out_dir}/tuples", TUPLES)
+    counts = add_offsets(tuples, read_totals(spark, out_dir, ["word", "bucket"]), "seq", "weight", ["word"], "count")
+    return counts.select("seq", "word", "count")
 
 
 def read_milestones(spark: SparkSession, out_dir: str, every: int = 1000) -> DataFrame:
     """(seq, total) where the running total of what has arrived is a positive multiple of ``every``."""
-    return total_milestones(weighted_tuples(read_folder(spark, out_dir, TUPLE_SCHEMA)), every)
+    tuples = read_log(spark, f"{out_dir}/tuples", TUPLES)
+    return milestones(add_offsets(tuples, read_totals(spark, out_dir, ["bucket"]), "seq", "weight", [], "total"), every)
