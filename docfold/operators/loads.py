@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from docfold.functions.json import decode_utf8, is_strict_json, json_kind, root_kind, scalar_text, variant_at
 from docfold.operators.filters import keep_where
 from docfold.operators.signups import SIGNUP_FIELDS
-from docfold.sources.files import json_files
+from docfold.sources.files import json_files, json_lines
 
 SIGNUP_TABLE_COLUMNS = SIGNUP_FIELDS + ["input_file_name"]
 FILE_REJECT_REASONS = ["unreadable", "not_object", "nested_value", "incomplete"]
@@ -121,17 +121,23 @@ def signup_rejects(outcomes: DataFrame) -> DataFrame:
 
 
 def element_documents(files: DataFrame) -> DataFrame:
-    """(path, pos, doc): the root object, or each object element of a root array.
+    """(path, pos, doc, text): the root object, or each object element of a root array.
 
-    Pretty-printed files read whole this way; files that are not strict JSON
-    give nothing.
+    ``text`` is the element as the file has it, which keeps the digits of its
+    numbers.  Pretty-printed files read whole this way; files that are not
+    strict JSON give nothing.
     """
-    df = parse_documents(files).select("path", "is_object", "doc")
-    elements = F.when(F.col("is_object"), F.array(F.col("doc"))).otherwise(
-        F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    )
-    df = df.select("path", F.posexplode(elements).alias("pos", "doc"))
-    df = df.withColumn("kind", json_kind(F.col("doc")))
+    return document_elements(parse_documents(files))
+
+
+def document_elements(parsed: DataFrame) -> DataFrame:
+    """The elements of files that ``parse_documents`` has read."""
+    df = parsed.select("path", "text", "is_object", "doc")
+    whole = F.col("is_object")
+    elements = F.when(whole, F.array(F.col("doc"))).otherwise(F.try_variant_get(F.col("doc"), "$", "array<variant>"))
+    written = F.when(whole, F.array(F.col("text"))).otherwise(F.from_json(F.col("text"), "array<string>"))
+    df = df.select("path", written.alias("written"), F.posexplode(elements).alias("pos", "doc"))
+    df = df.select("path", "pos", "doc", F.get("written", F.col("pos")).alias("text"), json_kind(F.col("doc")).alias("kind"))
     return keep_where(df, F.coalesce(F.col("kind") == "object", F.lit(False))).drop("kind")
 
 
@@ -142,8 +148,26 @@ def line_documents(lines: DataFrame) -> DataFrame:
 
 def complete_line_rows(lines: DataFrame) -> DataFrame:
     """JSON-lines rows to sign-up rows, dropping lines with a nested or missing field."""
-    df = lines.select(*flat_fields(F.col("doc"), F.col("line")), has_nested_field(F.col("doc")).alias("nested"), "input_file_name")
-    keep = ~F.col("nested")
+    return complete_rows(lines.select("input_file_name", "doc", F.col("line").alias("text")))
+
+
+def complete_rows(objects: DataFrame) -> DataFrame:
+    """Sign-up rows of the objects (input_file_name, doc, text) that have a plain value in all six fields."""
+    df = objects.select(*flat_fields(F.col("doc"), F.col("text"), nested_as="null"), "input_file_name")
+    keep = F.lit(True)
     for f in SIGNUP_FIELDS:
         keep = keep & F.col(f).isNotNull()
     return keep_where(df, keep).select(*SIGNUP_TABLE_COLUMNS)
+
+
+def current_rows(listing: DataFrame) -> DataFrame:
+    """The sign-up rows that the JSON files of a listing hold now.
+
+    A file that is one strict JSON value gives a row per object, its root or the
+    elements of a root array; any other file gives one per line that is an
+    object.
+    """
+    parsed = parse_documents(json_files(listing))
+    whole = document_elements(parsed).select(F.col("path").alias("input_file_name"), "doc", "text")
+    lines = json_lines(keep_where(parsed, ~F.col("is_json")).select("path", "content"))
+    return complete_rows(whole).union(complete_line_rows(lines))

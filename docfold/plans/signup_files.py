@@ -35,6 +35,13 @@ def usernew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "usernew")
 
 
+def signup_table(spark: SparkSession, tables_dir: str) -> str:
+    """A new catalog table over the given sign-up table where it lies, for reading; its name."""
+    name = f"usernew_{uuid.uuid4().hex[:12]}"
+    ensure_table(spark, name, SIGNUP_TABLE_SCHEMA, location=f"{tables_dir}/usernew.parquet")
+    return name
+
+
 def signup_table_copy(spark: SparkSession, tables_dir: str) -> str:
     """A new catalog table holding the rows of the given sign-up table; its name."""
     name = f"usernew_{uuid.uuid4().hex[:12]}"
@@ -76,7 +83,7 @@ def project_signup_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_multiline_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pretty-printed files read whole: one row per root object or per object element."""
     docs = loads.element_documents(files.json_files(signup_listing(spark, tables_dir)))
-    return docs.select(*loads.flat_fields(F.col("doc"), nested_as="null"), F.col("path").alias("input_file_name"))
+    return docs.select(*loads.flat_fields(F.col("doc"), F.col("text"), nested_as="null"), F.col("path").alias("input_file_name"))
 
 
 # --- incremental load ----------------------------------------------------------
@@ -143,13 +150,55 @@ def append_by_column_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(target)
 
 
+# --- refresh ---------------------------------------------------------------------
+
+
+def file_signatures(rows: DataFrame, name: str) -> DataFrame:
+    """Per file, a signature ``name`` of its rows that depends on how often each occurs but not on their order."""
+    row = F.to_json(F.struct(*SIGNUP_TABLE_COLUMNS), {"ignoreNullFields": "false"})
+    sums = [F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(38,0)")) for seed in (1, 2)]
+    return rows.groupBy("input_file_name").agg(F.struct(F.count("*"), *sums).alias(name))
+
+
+def refresh_table(spark: SparkSession, listing: DataFrame, target: str) -> int:
+    """Bring catalog table ``target`` in line with the files of ``listing``; returns how many files differed.
+
+    A file that holds sign-ups now has exactly those rows afterwards, as often
+    as the file has them.  Rows of other files, or of none, stay.  If nothing
+    differs nothing is written, so a second run changes nothing.  Otherwise the
+    new content is written beside the old and the table then points to it: a
+    reader sees all of the old or all of the new, and a run that is stopped
+    leaves the old.
+    """
+    work, table = run_dir(spark, "refresh"), spark.table(target)
+    loads.current_rows(listing).write.parquet(f"{work}/current")
+    current = spark.read.parquet(f"{work}/current")
+    both = file_signatures(current, "now").join(file_signatures(table, "before"), "input_file_name", "left")
+    both.where(~F.col("now").eqNullSafe(F.col("before"))).select("input_file_name").write.parquet(f"{work}/changed")
+    changed = spark.read.parquet(f"{work}/changed")
+    files = changed.count()
+    if files:
+        fresh = current.join(changed, "input_file_name", "left_semi").select(*SIGNUP_TABLE_COLUMNS)
+        kept = table.join(changed, "input_file_name", "left_anti").select(*SIGNUP_TABLE_COLUMNS)
+        kept.union(fresh).write.parquet(f"{work}/table")
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{work}/table'")
+        spark.catalog.refreshTable(target)
+    return files
+
+
+def refresh_signup_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sign-up table after edited files were replaced, new ones added and double loads removed."""
+    target = signup_table(spark, tables_dir)
+    refresh_table(spark, signup_listing(spark, tables_dir), target)
+    return spark.table(target)
+
+
 # --- the sign-up table ----------------------------------------------------------
 
 
 def scan_target_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the sign-up table, read through the catalog by name."""
-    name = signup_table_copy(spark, tables_dir)
-    return spark.table(name)
+    return spark.table(signup_table(spark, tables_dir))
 
 
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import loads
-from docfold.operators.filters import keep_where
 from docfold.operators.parallel import spread
 from docfold.sinks.tables import append_by_name
 from docfold.sources.files import json_files, json_lines
@@ -88,11 +87,7 @@ def start_signup_lines(
 def backfill_rows(listing: DataFrame) -> DataFrame:
     """Whole-document sign-ups: the root object or each object element, complete rows only."""
     docs = loads.element_documents(json_files(listing))
-    df = docs.select(*loads.flat_fields(F.col("doc"), nested_as="null"), F.col("path").alias("input_file_name"))
-    keep = F.lit(True)
-    for f in loads.SIGNUP_FIELDS:
-        keep = keep & F.col(f).isNotNull()
-    return keep_where(df, keep)
+    return loads.complete_rows(docs.select(F.col("path").alias("input_file_name"), "doc", "text"))
 
 
 def read_folder(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
