@@ -16,9 +16,11 @@ from docfold.operators import incremental, resumes
 from docfold.operators.parallel import spread
 from docfold.plans.signup_files import signup_file_rejects
 from docfold.schemas import RESUME_TABLE_SCHEMAS
+from docfold.sinks.once import is_stored, store_once
 from docfold.sinks.tables import append_by_name, ensure_table
 from docfold.sources.files import json_files
 from docfold.sources.tables import read_table
+from docfold.streaming.loads import append_missing
 from docfold.workspace import run_dir
 
 
@@ -99,6 +101,7 @@ def fanout_into(
     *,
     prior_ledger: DataFrame | None = None,
     report_dir: str | None = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Split new résumé files into the target tables; report every (file, table).
 
@@ -111,8 +114,12 @@ def fanout_into(
     the quarantine of rejected sections with their reasons, are stored in
     the run folder.  Returns (input_file_name, table_name, outcome, reason)
     with outcome 'already', 'loaded' or 'rejected'.  The report goes to
-    ``report_dir`` when given (overwriting it, so a re-run batch replaces its
-    own report), else to the run folder.
+    ``report_dir`` when given, else to the run folder.
+
+    A run that was stopped is taken up again when it gets the same ``work``
+    folder: which tables each file needs was stored before the first append, so
+    the outcomes are those of an uninterrupted run, and each table gets the rows
+    it lacks.
     """
     tables = list(targets)
     ledger = incremental.table_ledger(spark, targets)
@@ -120,9 +127,9 @@ def fanout_into(
         ledger = ledger.unionByName(prior_ledger.select("table_name", "input_file_name"))
     files = spread(json_files(listing))
     status = incremental.load_status(files.select("path"), ledger, tables)
-    work = run_dir(spark, "fanout")
-    status.write.parquet(f"{work}/status")
-    status = spark.read.parquet(f"{work}/status")
+    work = work or run_dir(spark, "fanout")
+    resumed = is_stored(spark, f"{work}/status")
+    status = store_once(status, f"{work}/status")
     # The tables each file still needs (at most seven) travel with the file.
     needed = (
         status.where(~F.col("loaded"))
@@ -130,12 +137,11 @@ def fanout_into(
         .agg(F.collect_set("table_name").alias("needed"))
     )
     todo = files.join(needed, "path")
-    resumes.parse_resumes(todo, tables, carry=["needed"]).write.parquet(f"{work}/parsed")
-    parsed = spark.read.parquet(f"{work}/parsed")
+    parsed = store_once(resumes.parse_resumes(todo, tables, carry=["needed"]), f"{work}/parsed")
 
     for table, name in targets.items():
         wanted = parsed.where(F.array_contains("needed", F.lit(table)))
-        append_by_name(resumes.section_rows(wanted, table), name)
+        (append_missing if resumed else append_by_name)(resumes.section_rows(wanted, table), name)
 
     checked = resumes.section_reasons(parsed, tables, carry=["needed"]).where(
         F.array_contains("needed", F.col("table_name"))
@@ -149,9 +155,7 @@ def fanout_into(
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
         "reason",
     )
-    report = report_dir or f"{work}/outcomes"
-    done.unionByName(fresh).write.mode("overwrite").parquet(report)
-    return spark.read.parquet(report)
+    return store_once(done.unionByName(fresh), report_dir or f"{work}/outcomes")
 
 
 def fanout_resume_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

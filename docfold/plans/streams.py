@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docfold.operators.loads import SIGNUP_TABLE_COLUMNS
 from docfold.plans.resumes import fanout_into
 from docfold.schemas import RESUME_TABLE_SCHEMAS, SIGNUP_TABLE_SCHEMA
+from docfold.sinks.once import is_stored, store_once
 from docfold.sinks.tables import ensure_table
 from docfold.streaming import ingest, loads as stream_loads, routing, word_count
 
@@ -61,9 +62,9 @@ def backfill_then_stream(
     """
     ensure_table(spark, target, SIGNUP_TABLE_SCHEMA, location=location)
     done = f"{work}/backfill-done"
-    if not stream_loads.stored(spark, done):
+    if not is_stored(spark, done):
         stream_loads.append_once(stream_loads.backfill_rows(existing), target, f"{work}/backfill")
-        spark.range(1).write.mode("overwrite").parquet(done)
+        store_once(spark.range(1), done)
     stream_loads.start_signup_lines(arrivals, target, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     spark.catalog.refreshTable(target)
     return spark.table(target)
@@ -90,11 +91,12 @@ def stream_fanout(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         report = f"{out}/batch_id={batch_id}"
-        if stream_loads.stored(batch.sparkSession, report):  # written last: an earlier attempt has done all
+        if is_stored(batch.sparkSession, report):  # written last: an earlier attempt has done all
             return
         for table in targets.values():
             batch.sparkSession.catalog.refreshTable(table)
-        fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger, report_dir=report)
+        fanout_into(batch.sparkSession, batch, targets, prior_ledger=prior_ledger, report_dir=report,
+                    work=f"{work}/batches/{batch_id}")
 
     query = listing.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()

@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import loads
 from docfold.operators.parallel import spread
+from docfold.sinks.once import store_once
 from docfold.sinks.tables import append_by_name
 from docfold.sources.files import json_files, json_lines
 
@@ -50,26 +51,20 @@ def signup_lines_writer(target: str, out_dir: str):
     return each
 
 
-def stored(spark: SparkSession, path: str) -> bool:
-    """Whether an earlier attempt has left a table at ``path``."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def append_once(rows: DataFrame, target: str, staged: str) -> None:
     """Store ``rows`` at ``staged`` and append them to ``target``, however often this is tried.
 
     What the first attempt has stored stays as it is, and only rows of files
     that the table does not hold yet are appended.
     """
+    append_missing(store_once(rows, staged), target)
+
+
+def append_missing(rows: DataFrame, target: str) -> None:
+    """Append the rows of files that catalog table ``target`` does not hold yet."""
     spark = rows.sparkSession
-    if not stored(spark, staged):
-        rows.write.mode("overwrite").parquet(staged)
-    ledger = loads.loaded_files(spark.table(target))
-    append_by_name(spark.read.parquet(staged).join(ledger, "input_file_name", "left_anti"), target)
+    spark.catalog.refreshTable(target)
+    append_by_name(rows.join(loads.loaded_files(spark.table(target)), "input_file_name", "left_anti"), target)
 
 
 def start_signup_lines(
