@@ -21,8 +21,10 @@ from docfold.functions.time import utc_day
 from docfold.operators import signups
 from docfold.operators.filters import keep_where
 from docfold.operators.parallel import spread
+from docfold.operators.printed import recover_printed
 from docfold.sinks.collection import insert_documents, new_object_id
 from docfold.sinks.files import write_keyed_files
+from docfold.sinks.topic import publish
 from docfold.sources.tables import stream_table
 from docfold.sources.topic import TOPIC_SCHEMA, distinct_messages, read_topic
 from docfold.streaming import routing
@@ -210,6 +212,15 @@ def insert_into_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def recover_printed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the sign-ups that were sent as printed dicts again, as JSON; returns every message that was not JSON."""
+    work = run_dir(spark, "printed-messages")
+    recover_printed(signup_messages(spark, tables_dir)).write.parquet(f"{work}/found")
+    found = spark.read.parquet(f"{work}/found")
+    publish(found.where("recovered").select(F.col("document").alias("value")), SIGNUP_TOPIC, path=f"{work}/topic")
+    return found
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the stored table.
 IDLE_HEARTBEATS_SQL = """
 WITH t AS (

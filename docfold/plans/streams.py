@@ -18,7 +18,7 @@ from docfold.plans.resumes import fanout_into
 from docfold.schemas import RESUME_TABLE_SCHEMAS, SIGNUP_TABLE_SCHEMA
 from docfold.sinks.once import is_stored, store_once
 from docfold.sinks.tables import ensure_table
-from docfold.streaming import ingest, loads as stream_loads, routing, word_count
+from docfold.streaming import bursts, ingest, loads as stream_loads, routing, word_count
 
 SIGNUP_DDL = ", ".join(f"{c} string" for c in SIGNUP_TABLE_COLUMNS)
 
@@ -142,3 +142,9 @@ def stream_route_signups(spark: SparkSession, messages: DataFrame, out_root: str
     """Route a topic stream to per-user files; returns the document filed at every path."""
     routing.run_routing(messages, out_root, work)
     return routing.routed_documents(spark, work)
+
+
+def signup_bursts(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame:
+    """Follow a topic stream up to what has arrived; returns all bursts of sign-ups under one name so far."""
+    bursts.start_bursts(messages, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return bursts.read_bursts(spark, f"{work}/out")
