@@ -30,18 +30,22 @@ from pyspark.sql import types as T
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|iframe|svg|select|textarea|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(script|style|title|template|iframe|svg(?![^>]*/>)|select|textarea|noscript)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    # A quotation mark opens a value only after an equals sign.
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"""\b(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that stay inside a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split())
+    "sub sup svg time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An element that opens ends an open one of these tags when no container lies between.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Parts of an article, and the elements in which they may lie beside other things.
+BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl table figure".split())
+HOLDERS = frozenset(["page", "body", "div"])
 #: Elements found as often outside an article as inside; they take their parent's side.
 NEUTRAL = frozenset("p div span li ul".split())
 #: How strongly parent and child agree, in log-odds.
@@ -52,7 +56,7 @@ class Page:
     """The tree of a page: for each node its parent, features and label, and the text runs."""
 
     def __init__(self, source: str):
-        self.parent, self.features, self.label = [-1], [["tag:page"]], [None]
+        self.parent, self.features, self.label, self.loose = [-1], [["tag:page"]], [None], {}
         self.runs: list[tuple[int, str]] = []
         self.open, self.link = [("page", 0)], 0
         self.text: list[str] = []
@@ -77,15 +81,27 @@ class Page:
         text = " ".join("".join(self.text).split())
         if text:
             share = self.linked / max(1, sum(map(len, self.text)))
-            self.runs.append((len(self.parent), text))
-            self.add_node(["links:all"] if share > 0.8 else [], None)
+            self.runs.append((self.add_node(["links:all"] if share > 0.8 else [], None, loose=share <= 0.8), text))
         self.text, self.linked = [], 0
 
-    def add_node(self, features: list[str], label: bool | None) -> int:
-        parent = self.open[-1][1]
+    def add_node(self, features: list[str], label: bool | None, loose: bool = False) -> int:
+        """Add a node to the innermost open element.
+
+        An article may have no element of its own.  Its blocks then lie ``loose``
+        beside menus and footers, and share a node as if an element held them.
+        """
+        tag, parent = self.open[-1]
+        label = self.label[parent] if label is None else label
+        if loose and tag in HOLDERS:
+            if parent not in self.loose:
+                self.loose[parent] = len(self.parent)
+                self.parent.append(parent)
+                self.features.append(["loose:" + tag])
+                self.label.append(label)
+            parent = self.loose[parent]
         self.parent.append(parent)
         self.features.append(features)
-        self.label.append(self.label[parent] if label is None else label)
+        self.label.append(label)
         return len(self.parent) - 1
 
     def add_tag(self, tag: str, closes: bool, attributes: str) -> None:
@@ -111,7 +127,7 @@ class Page:
                 label = value == "content"
             else:
                 features += {"name:" + word.lower() for word in WORD.findall(value)}
-        node = self.add_node(features, label)
+        node = self.add_node(features, label, loose=tag in BLOCKS and not any(f.startswith("name:") for f in features))
         if tag not in VOID and not attributes.endswith("/"):
             self.open.append((tag, node))
 
@@ -196,7 +212,7 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
             part("div", "footer|site-footer|colophon|copyright|legal|bottom", f"<p>{words(2, 30)}</p>"),
         ]
 
-    def article() -> str:
+    def article(wrapped: bool) -> str:
         blocks = [
             lambda: f"<p>{words(1, 90)}</p>", lambda: f"<p>{words(5, 90)}</p>", lambda: f"<p><b>{words(3, 40)}<br>",
             lambda: f"<h2>{words(1, 8)}</h2>", lambda: f"<h3>{words(1, 8)}</h3>", lambda: f"<blockquote><p>{words(4, 40)}</p></blockquote>",
@@ -209,6 +225,9 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
         if draw.random() < 0.35:
             said.insert(draw.randint(0, len(said)), draw.choice(around()[3:]))
         inside = f"<h1>{words(2, 12)}</h1>" * (draw.random() < 0.85) + "".join(said)
+        if not wrapped and said:
+            said = [f"<h1>{words(2, 12)}</h1>"] * (draw.random() < 0.85) + said
+            return "".join(block if "data-label" in block[:20] else re.sub(r"\A<\w+", r"\g<0> data-label=content", block) for block in said)
         tags, names = draw.choice([
             ("article", "|post|entry|story"), ("article", "|"), ("main", "|content"), ("div", "content|article|post|entry-content|main|story|article-body|main-content|post-body|text"),
             ("section", "content|article|post-content|story-body|main")])
@@ -216,12 +235,12 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
 
     pages = []
     for _ in range(count):
-        before, behind = around(), after()
-        body = draw.sample(before, draw.choice([0, 0, 1, 2, 3, 5])) + [article()] + draw.sample(before, draw.randint(0, 2)) + draw.sample(behind, draw.randint(0, 3))
+        before, behind, wrapped = around(), after(), draw.random() < 0.8
+        body = draw.sample(before, draw.choice([0, 0, 1, 2, 3, 5])) + [article(wrapped)] + draw.sample(before, draw.randint(0, 2)) + draw.sample(behind, draw.randint(0, 3))
         inside = "".join(body)
         if draw.random() < 0.4:
-            inside = f'<div class="{draw.choice(["wrapper", "container", "page", "row", "layout", "site"])}">{inside}</div>'
-        pages.append(inside if draw.random() < 0.4 else f"<html><head></head><body data-label=other>{inside}</body></html>")
+            inside = f'<div data-label=other class="{draw.choice(["wrapper", "container", "page", "row", "layout", "site"])}">{inside}</div>'
+        pages.append(inside if wrapped and draw.random() < 0.4 else f"<html><head></head><body data-label=other>{inside}</body></html>")
     return pages
 
 
