@@ -8,14 +8,16 @@ almost surely shares a region of some tree.
 
 Sorting a tree by its labels puts the most similar sets side by side.  These
 neighbours are compared first, and the links found join classes into components.
-Then every region is searched to the end: each two of its sets that still lie in
-different components are compared, whatever the size of the region.  So a text
-with many separately edited copies, which resemble it more than each other, is
-linked with all of them.  A region too large for one task is split into blocks
-that meet in pairs, after its most linked set was compared with all others.
-
-Links are decided on the full sets.  The time for a region grows with its size
-times the number of its sets outside the largest component.
+Then every region is searched to the end for similar sets that still lie in
+different components, whatever the size of the region.  So a text with many
+separately edited copies, which resemble it more than each other, is linked with
+all of them.  A region too large for one task is first searched at greater depth,
+where more hashes of the label are shared and each part fits a task.  What
+is left of it is split into blocks that meet in pairs, after its most linked set
+was compared with all others.
+
+Links are decided on the full sets.  Inside a task only sets that share one of
+their rarest members are compared, which every similar pair does.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -170,22 +172,53 @@ def joining_links(sets: list[np.ndarray], roots: list, threshold: Fraction) -> I
     component, sets = component[order], [sets[i] for i in order]
     size = np.array([len(s) for s in sets])
     starts = np.cumsum(size) - size
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    present = np.zeros(codes.max() + 1, np.int32)
-    for x in range(len(sets) - 1):
-        after = component[x + 1:]
-        if (after == component[x]).all():
+    owner = np.repeat(np.arange(len(sets)), size)
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    codes = np.argsort(np.argsort(times, kind="stable"))[codes]
+    codes = codes[np.lexsort((codes, owner))]  # the rarest members of each set come first
+    # A similar set misses at most this many members, so the two share one of the rarest members, up to one more.
+    missing = size - -(-size * threshold.numerator // threshold.denominator)
+    rare = np.flatnonzero(np.arange(len(codes)) - starts[owner] <= missing[owner])
+    rare = rare[np.argsort(codes[rare], kind="stable")]
+    holder, ends = owner[rare], np.searchsorted(codes[rare], codes[rare], side="right")
+    shared = np.flatnonzero(ends > np.arange(len(rare)) + 1)
+    shared = shared[np.argsort(holder[shared], kind="stable")]
+    first = np.searchsorted(holder[shared], np.arange(len(sets) + 1))
+    present = np.zeros(len(times), np.int32)
+    for x in np.flatnonzero(np.diff(first)):
+        near = np.unique(np.concatenate([holder[i + 1:ends[i]] for i in shared[first[x]:first[x + 1]]]))
+        near = near[component[near] != component[x]]
+        if not len(near):
             continue
-        own = codes[starts[x]:starts[x + 1]]
+        own, held = codes[starts[x]:starts[x] + size[x]], size[near]
+        at = np.cumsum(held) - held
         present[own] = 1
-        both = np.add.reduceat(present[codes[starts[x + 1]:]], starts[x + 1:] - starts[x + 1])
+        both = np.add.reduceat(present[codes[np.arange(held.sum()) + np.repeat(starts[near] - at, held)]], at)
         present[own] = 0
-        alike = both * threshold.denominator >= threshold.numerator * (size[x] + size[x + 1:] - both)
-        found, at = np.unique(np.where(alike, after, component[x]), return_index=True)
-        for other, y in zip(found, at):
-            if other != component[x]:
-                yield order[x], order[x + 1 + y]
-        component[np.isin(component, found)] = component[x]
+        near = near[both * threshold.denominator >= threshold.numerator * (size[x] + held - both)]
+        found, at = np.unique(component[near], return_index=True)
+        for y in near[at]:
+            yield order[x], order[y]
+        if len(found):
+            component[np.isin(component, found)] = component[x]
+
+
+def region(tree: Column, depth: Column) -> Column:
+    """The region of a tree that a set with these ``labels`` lies in, at ``depth`` shared hashes."""
+    return F.xxhash64(tree, F.substring("labels", tree * 2 * DEPTH + 1, 2 * depth))
+
+
+def deeper_places(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets of ``crowded`` regions (id, region) in the largest deeper region that fits one task, where one does."""
+    spots = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.transform(
+        F.sequence(F.lit(LEAST_DEPTH + 1), F.lit(DEPTH)),
+        lambda d: F.struct(region(t, F.lit(LEAST_DEPTH)).alias("region"), d.alias("depth"), region(t, d).alias("deep")))))
+    rows = classes.select("id", "n_shingles", F.inline(spots)).join(crowded.select("id", "region"), ["id", "region"], "left_semi")
+    fitting = rows.groupBy("deep").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("sets")).where(
+        F.col("total") <= BLOCK_SHINGLES).select("deep", "sets")
+    chosen = rows.join(fitting, "deep").groupBy("id", "region").agg(
+        F.first("n_shingles").alias("n_shingles"), F.min(F.struct("depth", "deep", "sets")).alias("at"))
+    return chosen.where("at.sets > 1").select("id", "n_shingles", F.col("at.deep").alias("region"))
 
 
 def open_regions(places: DataFrame, members: DataFrame) -> DataFrame:
@@ -266,8 +299,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = scratch.store(
         sets.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(
             F.min("id").alias("id"), F.max("labels").alias("labels"), F.max("n_shingles").alias("n_shingles")))
-    regions = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
-        t, F.substring("labels", t * 2 * DEPTH + 1, F.lit(2 * LEAST_DEPTH))))
+    regions = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: region(t, F.lit(LEAST_DEPTH)))
     places = classes.select("id", "n_shingles", F.explode(regions).alias("region"))
     shared = places.groupBy("region").count().where("count > 1").select("region")
     places = scratch.store(places.join(shared, "region", "left_semi"))
@@ -282,9 +314,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = scratch.store(confirm(likeliest, texts, shingle_words, exact))
     members = join_components(members, links, scratch)
     left = scratch.store(open_regions(places, members))
-    # In regions of several blocks, the most linked set and all others.
     large = left.where("outer + inner > 1")
     if not large.isEmpty():
+        deeper = scratch.store(open_regions(deeper_places(large, classes), members))
+        members = join_components(members, scratch.store(search_regions(deeper, texts, shingle_words, exact)), scratch)
+        # In regions of several blocks, the most linked set and all others.
+        large = scratch.store(open_regions(places, members)).where("outer + inner > 1")
         degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
         hubs = large.join(degrees, "id").groupBy("region").agg(F.max(F.struct("count", "id", "root")).alias("hub"))
         pairs = large.join(hubs, "region").where("root != hub.root").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
@@ -308,5 +343,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     The rules are those of ``near_duplicates``; rows that repeat an id stay or go together.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, threshold)
-    kept = found.where("kept").select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+    name = "kept_" + "_".join(docs.columns)  # longer than every column name, so it differs from all
+    kept = found.where("kept").select(F.col(id_col).alias(name)).distinct()
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col(name)), "left_semi")

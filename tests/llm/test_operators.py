@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,18 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     rows = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_dedup.near_duplicates(docs).collect())
     assert rows == [(0, 0, True), (0, 0, True), (0, 4, False), (4, 4, True), (7, 7, True)]
     assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
+    clashing = docs.withColumns({"kept_id": F.lit(0), "kept": F.lit(False)})
+    assert near_dedup.drop_near_duplicates(clashing).count() == near_dedup.drop_near_duplicates(docs).count()
+
+
+def test_a_crowded_region_of_unlinked_sets():
+    """Made-up sets that share more than half their members, but not enough to be similar, and one similar pair."""
+    draw = np.random.default_rng(4)
+    common = draw.integers(0, 2**60, 130).astype(np.uint64)
+    sets = [np.unique(np.concatenate([common, draw.integers(0, 2**60, 70).astype(np.uint64)])) for _ in range(10_000)]
+    sets[9_000] = np.unique(np.concatenate([sets[77][5:], common[:3]]))
+    links = list(near_dedup.joining_links(sets, list(range(len(sets))), Fraction("0.8")))
+    assert [sorted(map(int, link)) for link in links] == [[77, 9_000]]
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
