@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from datetime import timezone
 
 import pytest
 
@@ -111,3 +112,34 @@ def test_export_first_wins_and_conflicts(spark, tables):
     assert got == first
     conflicts = {(r.path, r.input_file_name, r.list_key, r.pos) for r in people.people_text_conflicts(spark, tables).collect()}
     assert conflicts == later
+
+
+def test_daily_export_counts_refusals_over_all_runs(spark, tables):
+    days = {r["path"]: r["modificationTime"].astimezone(timezone.utc).date() for r in brute.table(tables, "people_bundles")}
+    want = {}
+    for path, _, _, e in sorted(model_entries(tables), key=lambda entry: days[entry[0]]):
+        pi = e.get("Personal_info") if isinstance(e, dict) else None
+        name = pi.get("name") if isinstance(pi, dict) else None
+        k = name.replace(" ", "") if isinstance(name, str) else ""
+        if not k or "/" in k or k.startswith((".", "_")):
+            continue
+        row = want.setdefault(f"/user_context_text/{k}/{k}.txt", [pi, path, days[path], -1])
+        row[3] += 1
+    got = {r.path: [json.loads(r.content), r.input_file_name, r.written_on, r.refused] for r in people.daily_people_export(spark, tables).collect()}
+    assert got == want
+
+
+def test_later_runs_change_no_file(spark, tmp_path):
+    """Made-up entries: the second day repeats a name, and the first day is run again."""
+    def entries(*rows):
+        return spark.createDataFrame([(f"/{i}.json", 0, "people", 0, p, c) for i, (p, c) in enumerate(rows)],
+                                     "input_file_name string, key_pos int, list_key string, pos int, path string, content string")
+
+    folder, ledger = str(tmp_path / "texts"), str(tmp_path / "ledger")
+    first, second = entries(("/a.txt", "1"), ("/a.txt", "2")), entries(("/a.txt", "1"), ("/b.txt", "4"))
+    for rows, day in ((first, "2026-10-01"), (second, "2026-10-02"), (first, "2026-10-01")):
+        people.export_run(rows, folder, ledger, day)
+    assert [(tmp_path / "texts" / name).read_text() for name in ("a.txt", "b.txt")] == ["1", "4"]
+    rows = spark.read.schema(people.LEDGER).parquet(ledger).collect()
+    assert sorted((r.path, r.written_on.day, r.content, r.refused) for r in rows if r.path == "/b.txt") == [("/b.txt", 2, "4", 0)]
+    assert sorted((r.written_on.day, r.content or "", r.refused) for r in rows if r.path == "/a.txt") == [(1, "1", 1), (2, "", 1)]
