@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from docfold.operators.signups import accepted, classify_signups
 from docfold.streaming.log import append_new, read_log
 
-MESSAGES = "folder_key string, at timestamp, payload string, topic string, partition int, offset long, day long"
+MESSAGES = "folder_key string, at timestamp, payload string, topic string, partition int, offset long, bucket long"
 CELLS = "folder_key string, cell long, started_at timestamp, ended_at timestamp, messages long"
 HOUR = 3600
+#: Offsets per bucket of the message log.
+WIDTH = 250_000
 
 
 def _period(at: str, seconds: int) -> Column:
@@ -36,8 +38,8 @@ def start_bursts(messages: DataFrame, out_dir: str, checkpoint: str, *, gap: int
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = accepted(classify_signups(batch)).select(
             "folder_key", F.col("timestamp").alias("at"), F.sha2("value", 256).alias("payload"), "topic", "partition", "offset")
-        new = append_new(rows.withColumn("day", _period("at", 24 * HOUR)), f"{out_dir}/messages", batch_id, MESSAGES, "day",
-                         ["topic", "partition", "offset"])
+        new = append_new(rows.withColumn("bucket", F.floor(F.col("offset") / WIDTH)), f"{out_dir}/messages", batch_id, MESSAGES,
+                         "bucket", ["topic", "partition", "offset"])
         cells = new.groupBy("folder_key", _period("at", gap).alias("cell")).agg(
             F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("messages"))
         cells.write.mode("overwrite").parquet(f"{out_dir}/cells/batch_id={batch_id}")

@@ -1,8 +1,10 @@
 """A log of stream rows in buckets that holds every row once, however often it arrives.
 
 Each micro-batch appends the rows that the log does not hold yet to a folder of
-its own, one sub-folder per bucket.  To find them, only the buckets that the
-batch touches are read.  A batch that runs again overwrites its folder and looks
+its own, one sub-folder per bucket.  The rows of a bucket are brought together
+before they are written, so a batch leaves about one file per bucket and not one
+per bucket and task.  To find the new rows, only the buckets that the batch
+touches are read.  A batch that runs again overwrites its folder and looks
 at earlier batches alone, so it comes to the same rows.
 """
 
@@ -41,6 +43,8 @@ def append_new(rows: DataFrame, folder: str, batch_id: int, schema: str, bucket:
     rows = rows.dropDuplicates(keys).persist()
     earlier = read_log(spark, folder, schema).where(F.col("batch_id") < batch_id).where(touched(rows, bucket))
     new = f"{folder}/batch_id={batch_id}"
-    rows.join(earlier.select(*keys), keys, "left_anti").write.mode("overwrite").partitionBy(bucket).parquet(new)
+    missing = rows.join(earlier.select(*keys), keys, "left_anti")
+    # Unlike repartition(), this splits a bucket that is too large for one task.
+    missing.hint("rebalance", bucket).write.mode("overwrite").partitionBy(bucket).parquet(new)
     rows.unpersist()
     return spark.read.schema(schema).parquet(new)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docfold.plans import streams
 from docfold.streaming import word_count
@@ -53,3 +54,12 @@ def test_a_batch_that_runs_again_changes_nothing(spark):
     for batch_id in (0, 1, 1):
         append_new(spark.createDataFrame(rows[batch_id], schema), folder, batch_id, schema, "bucket", ["seq"])
     assert sorted(r.seq for r in read_log(spark, folder, schema).collect()) == [1, 2, 11, 12]
+
+
+def test_a_batch_leaves_one_file_per_bucket(spark):
+    rows, folder = spark.range(8000).withColumn("bucket", F.col("id") % 40), run_dir(spark, "log")
+    for batch_id in (0, 1):
+        append_new(rows.where(F.col("id") < 4000 * (batch_id + 1)), folder, batch_id, "id long, bucket long", "bucket", ["id"])
+    log = read_log(spark, folder, "id long, bucket long")
+    assert sorted(r.id for r in log.collect()) == list(range(8000))
+    assert len(log.inputFiles()) == 2 * 40
