@@ -185,12 +185,14 @@ def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Existing archive files are never rewritten, so a re-run changes nothing.
     Returns the archive as stored: path and content of every archived message.
     """
-    root = run_dir(spark, "archive")
+    root, stored = run_dir(spark, "archive"), run_dir(spark, "archived-messages")
     df = signup_messages(spark, tables_dir).select(
         F.concat(F.lit("/archive/"), F.col("partition").cast("string"), F.lit("-"), F.col("offset").cast("string")
                  , F.lit(".txt")).alias("path"),
         F.coalesce(F.col("value"), F.lit(b"")).alias("content"),
     ).distinct()
+    df.write.parquet(stored)  # the payloads are shuffled once, not for every use
+    df = spark.read.schema(df.schema).parquet(stored)
     write_keyed_files(df, root, create_only=True)
     return df
 

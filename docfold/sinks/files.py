@@ -8,7 +8,7 @@ row per path first), so no two tasks ever touch the same file.
 
 Two modes:
 
-* replace (default): write to a hidden temporary name, then rename over the
+* replace (default): write to a temporary name in a hidden folder, then rename over the
   target, so readers never see a half-written file and a retried task simply
   writes the same bytes again;
 * create-only: an existing file is never touched.  Its row is reported as
@@ -42,7 +42,7 @@ def _local_writer(base: str, create_only: bool):
     def write(batches):
         import os
         import posixpath
-        import uuid
+        import tempfile
 
         import pyarrow as pa
 
@@ -50,39 +50,48 @@ def _local_writer(base: str, create_only: bool):
             return bool(rel) and rel.startswith("/") and posixpath.normpath(rel) == rel
 
         made: set[str] = set()
-        for batch in batches:
-            paths = batch.column(0).to_pylist()
-            contents = batch.column(1).to_pylist()
-            status = []
-            for rel, content in zip(paths, contents):
-                if not _safe_relative(rel):
-                    status.append("refused")
-                    continue
-                data = content.encode("utf-8") if isinstance(content, str) else (content or b"")
-                target = base + rel
-                parent = os.path.dirname(target)
-                if parent not in made:
-                    os.makedirs(parent, exist_ok=True)
-                    made.add(parent)
-                tmp = os.path.join(parent, f".{uuid.uuid4().hex}.tmp")
-                with open(tmp, "wb") as out:
-                    out.write(data)
-                if not create_only:
-                    os.replace(tmp, target)
-                    status.append("written")
-                    continue
-                try:
-                    os.link(tmp, target)  # the whole file appears at once, or not at all
-                    status.append("written")
-                except FileExistsError:
-                    # Same bytes: this task's own earlier attempt wrote it.
-                    with open(target, "rb") as existing:
-                        status.append("written" if existing.read() == data else "exists")
-                finally:
-                    os.remove(tmp)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(status, pa.string())], names=["path", "status"]
-            )
+        os.makedirs(base, exist_ok=True)
+        # Files are filled in a folder of this task's own. Tasks that write to one folder wait for each
+        # other at every change to it, so that folder sees one change per file and not three.
+        own = tempfile.mkdtemp(prefix=".", suffix=".tmp", dir=base)
+        tmp = os.path.join(own, "file")
+        try:
+            for batch in batches:
+                paths = batch.column(0).to_pylist()
+                contents = batch.column(1).to_pylist()
+                status = []
+                for rel, content in zip(paths, contents):
+                    if not _safe_relative(rel):
+                        status.append("refused")
+                        continue
+                    data = content.encode("utf-8") if isinstance(content, str) else (content or b"")
+                    target = base + rel
+                    parent = os.path.dirname(target)
+                    if parent not in made:
+                        os.makedirs(parent, exist_ok=True)
+                        made.add(parent)
+                    with open(tmp, "wb") as out:
+                        out.write(data)
+                    if not create_only:
+                        os.replace(tmp, target)
+                        status.append("written")
+                        continue
+                    try:
+                        os.link(tmp, target)  # the whole file appears at once, or not at all
+                        status.append("written")
+                    except FileExistsError:
+                        # Same bytes: this task's own earlier attempt wrote it.
+                        with open(target, "rb") as existing:
+                            status.append("written" if existing.read() == data else "exists")
+                    finally:
+                        os.remove(tmp)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(paths, pa.string()), pa.array(status, pa.string())], names=["path", "status"]
+                )
+        finally:
+            if os.path.exists(tmp):
+                os.remove(tmp)
+            os.rmdir(own)
 
     return write
 
