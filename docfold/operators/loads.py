@@ -39,7 +39,8 @@ def new_files_only(listing: DataFrame, target: DataFrame) -> DataFrame:
     """Listed JSON files whose path is not yet in the target's ledger.
 
     Exact path strings are compared; null ledger entries never match.  The
-    anti-join runs on paths alone (file contents are not read for it), and
+    anti-join runs on paths alone (file contents are not read for it) and merges
+    them, so the ledger, which only grows, never passes through the driver, and
     the listing is then narrowed to the new paths with a semi-join.  In the
     usual incremental case (a large ledger, few new files) adaptive execution
     broadcasts that small set of new paths after measuring it, so file
@@ -47,7 +48,7 @@ def new_files_only(listing: DataFrame, target: DataFrame) -> DataFrame:
     """
     files = json_files(listing)
     ledger = loaded_files(target).withColumnRenamed("input_file_name", "path")
-    new_paths = files.select("path").join(ledger, "path", "left_anti")
+    new_paths = files.select("path").join(ledger.hint("merge"), "path", "left_anti")
     return files.join(new_paths, "path", "left_semi")
 
 
