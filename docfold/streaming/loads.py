@@ -64,7 +64,8 @@ def append_missing(rows: DataFrame, target: str) -> None:
     """Append the rows of files that catalog table ``target`` does not hold yet."""
     spark = rows.sparkSession
     spark.catalog.refreshTable(target)
-    append_by_name(rows.join(loads.loaded_files(spark.table(target)), "input_file_name", "left_anti"), target)
+    held = loads.loaded_files(spark.table(target)).hint("merge")  # too long a list to send to every task
+    append_by_name(rows.join(held, "input_file_name", "left_anti"), target)
 
 
 def start_signup_lines(

@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from docfold.operators.loads import new_files_only
+from docfold.schemas import SIGNUP_TABLE_SCHEMA
+from docfold.sinks.tables import ensure_table
+from docfold.streaming import loads
+from docfold.workspace import run_dir
 
 
 @pytest.fixture
@@ -22,3 +26,11 @@ def test_new_files_are_found_by_a_merge_join(spark, plan_of):
     new = new_files_only(listing, spark.createDataFrame([("/a/1.json",), (None,)], "input_file_name string"))
     assert [r.path for r in new.collect()] == ["/a/2.json"]
     assert any("SortMergeJoin" in line and "LeftAnti" in line for line in plan_of(new).splitlines())
+
+
+def test_appended_rows_are_checked_by_a_merge_join(spark, plan_of, monkeypatch):
+    target, seen = f"held_{run_dir(spark, 'held')[-12:]}", []
+    ensure_table(spark, target, SIGNUP_TABLE_SCHEMA, location=run_dir(spark, "held-table"))
+    monkeypatch.setattr(loads, "append_by_name", lambda rows, name: seen.append(rows))
+    loads.append_missing(spark.table(target), target)
+    assert "Broadcast" not in plan_of(seen[0])
