@@ -66,16 +66,17 @@ def export_run(entries: DataFrame, folder: str, ledger: str, day: str) -> None:
     spark, done = entries.sparkSession, f"{ledger}/written_on={day}"
     if is_stored(spark, done):
         return
+    # The joins are merge joins: otherwise every run sends paths and texts through the driver to all tasks.
     # A row has content where its run wrote the file.  What a stopped attempt left of this day doesn't count.
     store_once(entries.limit(0).select("path", "content", "input_file_name", F.lit(0).cast("long").alias("refused")),
                f"{ledger}/written_on=0001-01-01")
     earlier = spark.read.schema(LEDGER).parquet(ledger).where(
         F.col("content").isNotNull() & (F.col("written_on") != F.lit(day).cast("date")))
     counts = entries.groupBy("path").agg(F.count("*").alias("entries"))
-    firsts = people.first_per_path(entries).join(earlier.select("path"), "path", "left_anti")
+    firsts = people.first_per_path(entries).join(earlier.select("path").hint("merge"), "path", "left_anti")
     status = write_keyed_files(firsts, folder, create_only=True).where("status != 'exists'").select("path")
-    wrote = firsts.join(status, "path", "left_semi").select("path", "content", "input_file_name")
-    rows = counts.join(wrote, "path", "left").select(
+    wrote = firsts.join(status.hint("merge"), "path", "left_semi").select("path", "content", "input_file_name")
+    rows = counts.join(wrote.hint("merge"), "path", "left").select(
         "path", "content", "input_file_name", (F.col("entries") - F.col("content").isNotNull().cast("long")).alias("refused"))
     store_once(rows, done)
 
@@ -91,7 +92,7 @@ def daily_people_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = bundles(spark, tables_dir)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("modificationTime") / 86400).cast("int"))
     dates = listing.select(F.col("path").alias("input_file_name"), day.alias("day"))
-    entries = people.exportable(people.people_entries(listing)).join(dates, "input_file_name")
+    entries = people.exportable(people.people_entries(listing)).join(dates.hint("merge"), "input_file_name")
     entries.write.partitionBy("day").parquet(f"{work}/entries")
     stored = spark.read.parquet(f"{work}/entries")
     for row in stored.select(F.col("day").cast("string")).distinct().orderBy("day").collect():

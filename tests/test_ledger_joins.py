@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from docfold.operators.loads import new_files_only
+from docfold.plans import people
 from docfold.schemas import SIGNUP_TABLE_SCHEMA
 from docfold.sinks.tables import ensure_table
 from docfold.streaming import loads
@@ -34,3 +35,16 @@ def test_appended_rows_are_checked_by_a_merge_join(spark, plan_of, monkeypatch):
     monkeypatch.setattr(loads, "append_by_name", lambda rows, name: seen.append(rows))
     loads.append_missing(spark.table(target), target)
     assert "Broadcast" not in plan_of(seen[0])
+
+
+def test_a_daily_run_sends_no_texts_to_all_tasks(spark, plan_of, monkeypatch):
+    schema = "input_file_name string, key_pos int, list_key string, pos int, path string, content string"
+    rows = [(f"/b/{n}.json", 0, "team", 0, f"/texts/{n % 2}.txt", "{}") for n in range(4)]
+    spark.createDataFrame(rows, schema).write.parquet(entries := run_dir(spark, "day-entries"))
+    stored, store = [], people.store_once
+    monkeypatch.setattr(people, "store_once", lambda rows, path: stored.append(plan_of(rows)) or store(rows, path))
+    ledger = run_dir(spark, "day-ledger")
+    people.export_run(spark.read.parquet(entries), run_dir(spark, "day-texts"), ledger, "2026-10-01")
+    assert "Broadcast" not in stored[-1]
+    found = spark.read.parquet(f"{ledger}/written_on=2026-10-01").collect()
+    assert {(r.path, r.input_file_name, r.refused) for r in found} == {("/texts/0.txt", "/b/0.json", 1), ("/texts/1.txt", "/b/1.json", 1)}
