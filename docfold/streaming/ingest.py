@@ -31,7 +31,7 @@ def ingest_writer(out_dir: str):
                     .where((F.col("offset") >= F.lit(low)) & (F.col("batch_id") != F.lit(batch_id)))
                     .select(*KEY)
                 )
-                rows = rows.join(seen, KEY, "left_anti")
+                rows = rows.join(seen.hint("merge"), KEY, "left_anti")  # not by way of the driver
             except AnalysisException:
                 pass
         rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
