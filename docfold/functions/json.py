@@ -26,6 +26,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: JSON types by the name of the type that holds them in a VARIANT.
+_KINDS = {"STRING": "string", "OBJECT": "object", "ARRAY": "array", "VOID": "null", "BOOLEAN": "boolean"} | dict.fromkeys(
+    ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT"), "number")
 _BOM = "﻿"
 
 
@@ -101,11 +104,11 @@ def json_kind(value: Column) -> Column:
     'object', 'array', 'string', 'number', 'boolean' or 'null' (JSON null);
     SQL null when the value itself is SQL null (an absent key).  The type is
     read from one ``schema_of_variant`` call, so the expression stays small
-    when it is used many times in one projection.
+    when it is used many times in one projection, and looked up in a fixed map,
+    which takes far less time than matching patterns on every value.
     """
-    code = F.substring_index(F.schema_of_variant(value), "<", 1)
-    named = F.regexp_replace(code, r"^(VOID)$", "NULL")
-    return F.lower(F.regexp_replace(named, r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$", "NUMBER"))
+    code = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair]), code)
 
 
 def scalar_text(value: Column, written: Column | None = None) -> Column:

@@ -87,10 +87,15 @@ def _array_of(sec: Column) -> Column:
     return F.try_variant_get(sec, "$", "array<variant>")
 
 
-def _written(text: Column, section: str, keys: list[str], *, array: bool = False) -> Column:
-    """A section's fields as written in the document, which keeps the digits of numbers."""
-    fields = "STRUCT<" + ", ".join(f"{k}: STRING" for k in keys) + ">"
-    return F.from_json(text, f"{section} ARRAY<{fields}>" if array else f"{section} {fields}")[section]
+def _section_texts(text: Column, sections: list[str]) -> Column:
+    """The sections of a document as it has them, so that the whole text is read once for all of them."""
+    return F.from_json(text, ", ".join(f"{s} STRING" for s in dict.fromkeys(sections)))
+
+
+def _written(section: Column, keys: list[str], *, array: bool = False) -> Column:
+    """The fields in a section's text as written there, which keeps the digits of numbers."""
+    fields = ", ".join(f"{k}: STRING" for k in keys)
+    return F.from_json(section, f"ARRAY<STRUCT<{fields}>>" if array else f"STRUCT<{fields}>")
 
 
 def _fields_info(container: Column, keys: list[str], written: Column) -> Column:
@@ -112,13 +117,13 @@ def _elements_info(arr: Column, keys: list[str], written: Column) -> Column:
 def tech_skill_entries(text: Column, techskills: Column) -> Column:
     """Array of (kind, Skill, Rating, rating_kind) per Techskills element, in order.
 
-    ``techskills`` is the parsed skills.Techskills value and ``text`` the
-    document it came from.  ``kind`` is the element's JSON type; Skill and
+    ``techskills`` is the parsed skills.Techskills value and ``text`` the text
+    of the skills section.  ``kind`` is the element's JSON type; Skill and
     Rating are its first key and value in document order (null for an empty
     object or a non-object).
     """
     tech = _array_of(techskills)
-    raw = F.from_json(text, "skills STRUCT<Techskills: ARRAY<STRING>>")["skills"]["Techskills"]
+    raw = F.from_json(text, "Techskills ARRAY<STRING>")["Techskills"]
 
     def entry(x, i):
         one = F.element_at(raw, i + 1)
@@ -142,27 +147,28 @@ def _stage_sections(df: DataFrame, tables: list[str], carry: list[str]) -> DataF
     """Section values, their kinds and per-field / per-element details as columns."""
     doc = F.col("doc")
     sections = {t: OBJECT_SECTIONS[t][0] if t in OBJECT_SECTIONS else ARRAY_SECTIONS[t][0] if t in ARRAY_SECTIONS else "skills" for t in tables}
-    df = df.select("path", *carry, "text", "is_object", *[variant_at(doc, sections[t]).alias(f"s_{t}") for t in tables])
+    texts = _section_texts(F.col("text"), list(sections.values())).alias("texts")
+    df = df.select("path", *carry, texts, "is_object", *[variant_at(doc, sections[t]).alias(f"s_{t}") for t in tables])
     cols = [F.col("path"), *[F.col(c) for c in carry], F.col("is_object")]
     for t in tables:
-        sec = F.col(f"s_{t}")
+        sec, text = F.col(f"s_{t}"), F.col("texts")[sections[t]]
         cols.append(json_kind(sec).alias(f"k_{t}"))
         if t in OBJECT_SECTIONS:
             keys = [k for k, _ in OBJECT_SECTIONS[t][1]]
-            cols.append(_fields_info(sec, keys, _written(F.col("text"), sections[t], keys)).alias(f"f_{t}"))
+            cols.append(_fields_info(sec, keys, _written(text, keys)).alias(f"f_{t}"))
         elif t in ARRAY_SECTIONS:
             keys = [k for k, _ in ARRAY_SECTIONS[t][2]]
-            written = _written(F.col("text"), sections[t], keys, array=True)
+            written = _written(text, keys, array=True)
             cols.append(_elements_info(_array_of(sec), keys, written).alias(f"e_{t}"))
         else:
             soft_v, tech_v = variant_at(sec, "Softskills"), variant_at(sec, "Techskills")
             soft_fields = ", ".join(f"{k}: STRING" for k in SOFT_SKILL_FIELDS)
-            soft = F.from_json(F.col("text"), f"skills STRUCT<Softskills: ARRAY<STRUCT<{soft_fields}>>>")["skills"]["Softskills"]
+            soft = F.from_json(text, f"Softskills ARRAY<STRUCT<{soft_fields}>>")["Softskills"]
             cols += [
                 json_kind(soft_v).alias("k_soft"),
                 json_kind(tech_v).alias("k_tech"),
                 _elements_info(_array_of(soft_v), SOFT_SKILL_FIELDS, soft).alias("e_soft"),
-                F.when(F.col("is_object"), tech_skill_entries(F.col("text"), tech_v)).alias("e_tech"),
+                F.when(F.col("is_object"), tech_skill_entries(text, tech_v)).alias("e_tech"),
             ]
     return df.select(*cols)
 
@@ -273,7 +279,8 @@ def first_tech_skill_entries(files: DataFrame) -> DataFrame:
     """(input_file_name, pos, Skill, Rating) for every Techskills element of readable files."""
     df = keep_where(parse_documents(files), F.col("is_object"))
     tech = variant_at(variant_at(F.col("doc"), "skills"), "Techskills")
-    df = df.select("path", F.posexplode(tech_skill_entries(F.col("text"), tech)).alias("pos", "e"))
+    text = _section_texts(F.col("text"), ["skills"])["skills"]
+    df = df.select("path", F.posexplode(tech_skill_entries(text, tech)).alias("pos", "e"))
     return df.select(
         F.col("path").alias("input_file_name"), F.col("pos").cast("int").alias("pos"),
         F.col("e.Skill").alias("Skill"), F.col("e.Rating").alias("Rating"),

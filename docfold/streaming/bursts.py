@@ -36,10 +36,10 @@ def start_bursts(messages: DataFrame, out_dir: str, checkpoint: str, *, gap: int
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("bucket", F.floor(F.col("offset") / WIDTH))
         rows = accepted(classify_signups(batch)).select(
-            "folder_key", F.col("timestamp").alias("at"), F.sha2("value", 256).alias("payload"), "topic", "partition", "offset")
-        new = append_new(rows.withColumn("bucket", F.floor(F.col("offset") / WIDTH)), f"{out_dir}/messages", batch_id, MESSAGES,
-                         "bucket", ["topic", "partition", "offset"])
+            "folder_key", F.col("timestamp").alias("at"), F.sha2("value", 256).alias("payload"), "topic", "partition", "offset", "bucket")
+        new = append_new(rows, f"{out_dir}/messages", batch_id, MESSAGES, "bucket", ["topic", "partition", "offset"], arrived=batch)
         cells = new.groupBy("folder_key", _period("at", gap).alias("cell")).agg(
             F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("messages"))
         cells.write.mode("overwrite").parquet(f"{out_dir}/cells/batch_id={batch_id}")

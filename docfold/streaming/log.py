@@ -33,18 +33,23 @@ def touched(rows: DataFrame, bucket: str) -> Column:
     return F.col(bucket).isin(values) if len(values) <= MOST_NAMED else F.lit(True)
 
 
-def append_new(rows: DataFrame, folder: str, batch_id: int, schema: str, bucket: str, ids: list[str]) -> DataFrame:
+def append_new(rows: DataFrame, folder: str, batch_id: int, schema: str, bucket: str, ids: list[str], *,
+               arrived: DataFrame | None = None) -> DataFrame:
     """Append the rows of a batch whose ``ids`` are new in their bucket; returns them as stored.
 
     ``schema`` lists the columns to keep, ``bucket`` among them.  Equal ids must
-    always fall into the same bucket.
+    always fall into the same bucket.  The buckets are looked up first; where
+    ``rows`` take long to compute, ``arrived`` may give those buckets, and
+    others, at less cost.
     """
-    spark, keys = rows.sparkSession, [bucket, *ids]
-    rows = rows.dropDuplicates(keys).persist()
-    earlier = read_log(spark, folder, schema).where(F.col("batch_id") < batch_id).where(touched(rows, bucket))
+    spark = rows.sparkSession
     new = f"{folder}/batch_id={batch_id}"
-    missing = rows.join(earlier.select(*keys), keys, "left_anti")
+    # The ids alone decide where a row goes, so copies are dropped and earlier rows found in one shuffle.
+    missing = rows.dropDuplicates(ids)
+    if batch_id > 0:
+        earlier = read_log(spark, folder, schema).where(F.col("batch_id") < batch_id)
+        earlier = earlier.where(touched(rows if arrived is None else arrived, bucket))
+        missing = missing.join(earlier.select(*ids), ids, "left_anti")
     # Unlike repartition(), this splits a bucket that is too large for one task.
     missing.hint("rebalance", bucket).write.mode("overwrite").partitionBy(bucket).parquet(new)
-    rows.unpersist()
     return spark.read.schema(schema).parquet(new)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docfold.operators.counting import add_offsets, milestones, weighted_tuples
+from docfold.operators.counting import add_offsets, milestones, word_weight
 from docfold.streaming.log import append_new, read_log
 
 TUPLES = "seq long, word string, weight long, bucket long"
@@ -31,7 +31,8 @@ def start_word_totals(words: DataFrame, out_dir: str, checkpoint: str, *, width:
     """Start carrying the totals of the stream's words in ``out_dir``; null words (ticks) are left out."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        tuples = weighted_tuples(batch).withColumn("bucket", F.floor(F.col("seq") / width))
+        words = batch.where(F.col("word").isNotNull())
+        tuples = words.select("seq", "word", word_weight(F.col("word")).alias("weight"), F.floor(F.col("seq") / width).alias("bucket"))
         new = append_new(tuples, f"{out_dir}/tuples", batch_id, TUPLES, "bucket", ["seq"])
         totals = new.groupBy("word", "bucket").agg(F.sum("weight").alias("total"))
         totals.write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
