@@ -42,6 +42,7 @@ def _local_writer(base: str, create_only: bool):
     def write(batches):
         import os
         import posixpath
+        import shutil
         import tempfile
 
         import pyarrow as pa
@@ -54,7 +55,25 @@ def _local_writer(base: str, create_only: bool):
         # Files are filled in a folder of this task's own. Tasks that write to one folder wait for each
         # other at every change to it, so that folder sees one change per file and not three.
         own = tempfile.mkdtemp(prefix=".", suffix=".tmp", dir=base)
-        tmp = os.path.join(own, "file")
+        tmp, folder = os.path.join(own, "file"), os.path.join(own, "folder")
+
+        def _in_new_folder(target, data):
+            """Write a file whose folder is missing: the folder is filled here, then moved into place."""
+            parent, name = os.path.split(target)
+            above = os.path.dirname(parent)
+            if above not in made:
+                os.makedirs(above, exist_ok=True)
+                made.add(above)
+            os.mkdir(folder)
+            with open(os.path.join(folder, name), "wb") as out:
+                out.write(data)
+            try:
+                os.replace(folder, parent)
+                return True
+            except OSError:  # another task has made the folder in the meantime
+                shutil.rmtree(folder)
+                return False
+
         try:
             for batch in batches:
                 paths = batch.column(0).to_pylist()
@@ -68,6 +87,11 @@ def _local_writer(base: str, create_only: bool):
                     target = base + rel
                     parent = os.path.dirname(target)
                     if parent not in made:
+                        # Making a folder in a shared one holds up the other tasks for longer than moving it there.
+                        if not os.path.exists(parent) and _in_new_folder(target, data):
+                            made.add(parent)
+                            status.append("written")
+                            continue
                         os.makedirs(parent, exist_ok=True)
                         made.add(parent)
                     with open(tmp, "wb") as out:
@@ -89,9 +113,7 @@ def _local_writer(base: str, create_only: bool):
                     [pa.array(paths, pa.string()), pa.array(status, pa.string())], names=["path", "status"]
                 )
         finally:
-            if os.path.exists(tmp):
-                os.remove(tmp)
-            os.rmdir(own)
+            shutil.rmtree(own)
 
     return write
 
