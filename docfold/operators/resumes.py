@@ -264,7 +264,8 @@ def parse_resumes(files: DataFrame, tables: list[str] | None = None, carry: list
 def section_rows(parsed: DataFrame, table: str) -> DataFrame:
     """Loadable rows of one table from ``parse_resumes`` output, in table column order."""
     names = [f.name for f in RESUME_TABLE_SCHEMAS[table].fields if f.name != "input_file_name"]
-    ok = keep_where(parsed, F.col(f"{table}.reason").isNull())
+    # Only this table's columns are read when ``parsed`` is stored.
+    ok = keep_where(parsed.select("path", table), F.col(f"{table}.reason").isNull())
     return ok.select(*[F.col(f"{table}.{n}").alias(n) for n in names], F.col("path").alias("input_file_name"))
 
 
