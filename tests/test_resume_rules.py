@@ -88,6 +88,7 @@ def test_numbers_keep_their_digits(spark):
     doc = spark.createDataFrame([(text,)], "text string").withColumn("doc", F.parse_json("text"))
     keys = [k for k, _ in resumes.OBJECT_SECTIONS["education"][1]]
     section = F.try_variant_get("doc", "$.education", "variant")
-    info = doc.select(resumes._fields_info(section, keys, resumes._written(F.col("text"), "education", keys)).alias("f")).first().f
+    written = resumes._written(resumes._section_texts(F.col("text"), ["education"])["education"], keys)
+    info = doc.select(resumes._fields_info(section, keys, written).alias("f")).first().f
     assert (info.t4, info.t5) == (digits, "3.0")
     assert doc.select(*loads.flat_fields(F.col("doc"), F.col("text"))).first().Age == "3.0"
