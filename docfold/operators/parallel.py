@@ -25,3 +25,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if current * 2 <= target:
         return df.repartition(target)
     return df
+
+
+def spread_stream(df: DataFrame) -> DataFrame:
+    """Spread every micro-batch over the cluster's cores before CPU-heavy per-row work.
+
+    A micro-batch has as many tasks as it has files or topic partitions, however
+    many rows these hold, so a few large ones would keep most cores idle.
+    """
+    try:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:
+        # Sessions without a Spark context (Spark Connect) keep the source's partitioning.
+        return df

@@ -13,6 +13,9 @@ Two streaming queries share the topic, each with its own checkpoint:
 * quarantine: rejected messages with their reason, appended to a Parquet
   folder by the exactly-once file sink.
 
+Checking a message takes far longer than moving it, so both spread each
+micro-batch over all cores first, however few files or topic partitions it has.
+
 Progress of both is committed to their checkpoints, so a restart neither
 loses nor repeats messages.
 """
@@ -25,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from docfold.operators import signups
+from docfold.operators.parallel import spread_stream
 from docfold.sinks.files import write_keyed_files
 
 
@@ -60,7 +64,7 @@ def start_routing(
     messages: DataFrame, out_root: str, work: str, *, suffix_length: int = 4, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Start (or resume, with the same ``work`` folder) routing and quarantine of a topic stream."""
-    classified = signups.classify_signups(messages, suffix_length=suffix_length)
+    classified = signups.classify_signups(spread_stream(messages), suffix_length=suffix_length)
     route = winner_updates(classified).writeStream.outputMode("update")
     route = route.foreachBatch(winner_writer(out_root, f"{work}/winners", f"{work}/unwritable"))
     route = route.option("checkpointLocation", f"{work}/checkpoint-route")
